@@ -182,3 +182,99 @@ def duplicate_lines_report(feed: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names) ----------
+#
+# The reports' reference queries are built on these common table expressions.
+# ``TITLE_CASE_SQL`` title-cases the expression put in place of ``@``; DuckDB has no
+# initcap, so words are split out, recased and joined again.
+
+TITLE_CASE_SQL = (
+    r"array_to_string(list_transform(regexp_extract_all(@, '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'), "
+    r"lambda w: upper(w[1]) || lower(w[2:])), '')"
+)
+
+
+def title_case_sql(expr: str) -> str:
+    """``TITLE_CASE_SQL`` applied to a SQL expression."""
+    return TITLE_CASE_SQL.replace("@", expr)
+
+
+def ratio_sql(num: str, den: str, places: int = 2, factor: int = 1) -> str:
+    """SQL for ``factor * num / den`` rounded half away from zero, exactly, from integer terms."""
+    m = factor * 10**places
+    a, b = f"CAST(({num}) AS HUGEINT)", f"CAST(({den}) AS HUGEINT)"
+    units = f"(sign({a}) * sign({b}) * ((2 * {m} * abs({a}) + abs({b})) // (2 * abs({b}))))"
+    step = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
+    return (
+        f"(CASE WHEN {b} = 0 THEN NULL ELSE "
+        f"CAST(CAST({units} AS DECIMAL(36,0)) * {step} AS DECIMAL(38,{places})) END)"
+    )
+
+
+_STOCKCODE_SQL = ", ".join(f"'{v}'" for v in ("M", "D", "ADJUST", "ADJUST2", "TEST001", "TEST002", "CRUK", "S", "AMAZONFEE"))
+_DESCRIPTION_SQL = ", ".join(
+    f"'{v}'"
+    for v in ("Bank Charges", "Carriage", "Discount", "Postage", "Manual", "Next Day Carriage", "Dotcom Postage")
+)
+
+PREPARED_LINES_CTE = f"""
+dedup AS (
+    SELECT DISTINCT invoice, stockcode, description, quantity, invoicedate, price, customerid, country
+    FROM invoice_lines
+),
+prepared AS (
+    SELECT invoice, stockcode,
+           {title_case_sql("trim(coalesce(nullif(description, ''), 'Unknown'))")} AS description,
+           quantity, invoicedate, price, customerid, country,
+           CAST(CAST(quantity AS DECIMAL(10,0)) * price AS DECIMAL(23,3)) AS totalamount,
+           CAST(CASE WHEN starts_with(invoice, 'C') OR quantity < 0 THEN 1 ELSE 0 END AS INTEGER) AS is_return
+    FROM dedup
+    WHERE price > 0 AND quantity <> 0
+)"""
+
+CLEAN_SALES_CTE = f"""{PREPARED_LINES_CTE},
+clean_sales AS (
+    SELECT * FROM prepared
+    WHERE (stockcode IS NULL OR stockcode NOT IN ({_STOCKCODE_SQL}))
+      AND description NOT IN ({_DESCRIPTION_SQL})
+),
+customer_sales AS (SELECT * FROM clean_sales WHERE customerid IS NOT NULL),
+purchases AS (SELECT * FROM customer_sales WHERE is_return = 0)"""
+
+LOAD_INVOICE_LINES_SQL = """
+SELECT invoice, stockcode, description, quantity, invoicedate, price, customerid, country
+FROM invoice_lines"""
+
+CLEAN_SALES_SQL = f"WITH {CLEAN_SALES_CTE} SELECT * FROM clean_sales"
+
+CUSTOMER_SALES_SQL = f"WITH {CLEAN_SALES_CTE} SELECT * FROM customer_sales"
+
+CLEANING_FUNNEL_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT 'raw' AS stage, (SELECT count(*) FROM invoice_lines) AS rows
+UNION ALL SELECT 'distinct', (SELECT count(*) FROM dedup)
+UNION ALL SELECT 'valid', (SELECT count(*) FROM prepared)
+UNION ALL SELECT 'sales', (SELECT count(*) FROM clean_sales)
+UNION ALL SELECT 'known', (SELECT count(*) FROM customer_sales)
+UNION ALL SELECT 'purchases', (SELECT count(*) FROM purchases)"""
+
+EXCLUDED_LINES_REPORT_SQL = f"""WITH {CLEAN_SALES_CTE},
+hits AS (
+    SELECT 'stockcode' AS exclusion_type, stockcode AS exclusion_value, totalamount
+    FROM prepared WHERE stockcode IN ({_STOCKCODE_SQL})
+    UNION ALL
+    SELECT 'description', description, totalamount
+    FROM prepared WHERE description IN ({_DESCRIPTION_SQL})
+)
+SELECT exclusion_type, exclusion_value, count(*) AS lines,
+       CAST(sum(totalamount) AS DECIMAL(38,3)) AS total_amount
+FROM hits GROUP BY 1, 2"""
+
+DUPLICATE_LINES_REPORT_SQL = """
+SELECT invoice, stockcode, description, quantity, invoicedate, price, customerid, country,
+       count(*) AS copies, count(DISTINCT batch_id) AS batches,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM invoice_lines
+GROUP BY ALL
+HAVING count(*) > 1"""

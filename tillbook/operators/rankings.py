@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numeric import sum_exact
 from tillbook.functions.text import title_case
 from tillbook.functions.time import month_start
+from tillbook.operators.cleaning import CLEAN_SALES_CTE, title_case_sql
 
 
 def _round2(c):
@@ -128,3 +129,63 @@ def top_products_per_month(sales: DataFrame, n: int = 10) -> DataFrame:
     )
     ranked = _ranked_within(sums, "month_start", "revenue", n, "rank_in_month")
     return ranked.orderBy("month_start", "rank_in_month", "product_name")
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+# Ties at the cut are broken by the group keys, ascending, as in the DataFrame version.
+
+_COUNTRY = title_case_sql("country")
+
+TOP_CUSTOMERS_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT customerid AS customer_id, {_COUNTRY} AS country_name,
+       CAST(round(sum(totalamount), 2) AS DECIMAL(38,2)) AS total_revenue
+FROM customer_sales GROUP BY 1, 2
+ORDER BY 3 DESC, 1, 2 LIMIT 10"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT description AS product_name, {_COUNTRY} AS country_name,
+       CAST(round(sum(totalamount), 2) AS DECIMAL(38,2)) AS total_revenue
+FROM clean_sales GROUP BY 1, 2
+ORDER BY 3 DESC, 1, 2 LIMIT 10"""
+
+TOP_PRODUCTS_BY_QUANTITY_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT description AS product_name, {_COUNTRY} AS country_name,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM clean_sales GROUP BY 1, 2
+ORDER BY 3 DESC, 1, 2 LIMIT 10"""
+
+TOP_COUNTRIES_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT {_COUNTRY} AS country_name, CAST(round(sum(totalamount), 2) AS DECIMAL(38,2)) AS total_revenue
+FROM clean_sales GROUP BY 1
+ORDER BY 2 DESC, 1 NULLS LAST LIMIT 10"""
+
+TOP_CUSTOMERS_PER_COUNTRY_SQL = f"""WITH {CLEAN_SALES_CTE},
+ranked AS (
+    SELECT customerid, country, sum(totalamount) AS rev,
+           rank() OVER (PARTITION BY country ORDER BY sum(totalamount) DESC) AS r
+    FROM customer_sales GROUP BY customerid, country
+)
+SELECT customerid AS customer_id, {_COUNTRY} AS country_name,
+       CAST(round(rev, 2) AS DECIMAL(38,2)) AS total_revenue, CAST(r AS INTEGER) AS rank_per_country
+FROM ranked WHERE r <= 10"""
+
+TOP_PRODUCTS_PER_COUNTRY_SQL = f"""WITH {CLEAN_SALES_CTE},
+ranked AS (
+    SELECT description, country, sum(totalamount) AS rev,
+           rank() OVER (PARTITION BY country ORDER BY sum(totalamount) DESC) AS r
+    FROM clean_sales GROUP BY description, country
+)
+SELECT description AS product_name, {_COUNTRY} AS country_name,
+       CAST(round(rev, 2) AS DECIMAL(38,2)) AS total_revenue, CAST(r AS INTEGER) AS rank_per_country
+FROM ranked WHERE r <= 10"""
+
+TOP_PRODUCTS_PER_MONTH_SQL = f"""WITH {CLEAN_SALES_CTE},
+ranked AS (
+    SELECT CAST(date_trunc('month', invoicedate) AS TIMESTAMP) AS month_start, description AS product_name,
+           CAST(sum(totalamount) AS DECIMAL(38,3)) AS revenue,
+           rank() OVER (PARTITION BY CAST(date_trunc('month', invoicedate) AS TIMESTAMP)
+                        ORDER BY sum(totalamount) DESC) AS r
+    FROM clean_sales WHERE invoicedate IS NOT NULL GROUP BY 1, 2
+)
+SELECT month_start, product_name, revenue, CAST(r AS INTEGER) AS rank_in_month
+FROM ranked WHERE r <= 10 ORDER BY 1, 4, 2"""

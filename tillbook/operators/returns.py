@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numeric import round_half_up_div
 from tillbook.functions.time import month_start
+from tillbook.operators.cleaning import CLEAN_SALES_CTE, ratio_sql
 
 # Shown when a group returned more units than it sold: U+26A0 U+FE0F, a space, then text.
 INCOMPLETE_HISTORY_FLAG = "⚠️ Incomplete sales history"
@@ -93,3 +94,49 @@ def return_rate_by_month(known: DataFrame) -> DataFrame:
     )
     pct = round_half_up_div("total_return_qty", "total_sales_qty", places=2, factor=100)
     return agg.withColumn("return_percentage", pct).orderBy("month_start")
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+
+def _rates_sql(keys: list[str]) -> str:
+    present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    cols = ", ".join(keys)
+    return f"""rates AS (
+    SELECT {cols},
+           CAST(sum(quantity) FILTER (WHERE is_return = 0) AS BIGINT) AS total_sales_qty,
+           CAST(coalesce(sum(abs(quantity)) FILTER (WHERE is_return = 1 AND {present}), 0) AS BIGINT)
+               AS total_return_qty
+    FROM customer_sales GROUP BY {cols}
+    HAVING count(*) FILTER (WHERE is_return = 0) > 0
+)"""
+
+
+_PCT = ratio_sql("total_return_qty", "total_sales_qty", 2, 100)
+_FLAG = f"CASE WHEN total_return_qty > total_sales_qty THEN '{INCOMPLETE_HISTORY_FLAG}' ELSE 'Valid' END"
+
+RETURN_RATE_BY_PRODUCT_SQL = f"""WITH {CLEAN_SALES_CTE}, {_rates_sql(["stockcode", "description"])}
+SELECT stockcode, description, total_sales_qty, total_return_qty,
+       {_PCT} AS return_percentage, {_FLAG} AS data_quality_flag
+FROM rates"""
+
+RETURN_RATE_BY_COUNTRY_SQL = f"""WITH {CLEAN_SALES_CTE}, {_rates_sql(["country"])}
+SELECT country AS country_name, total_sales_qty, total_return_qty, {_PCT} AS return_percentage
+FROM rates"""
+
+RETURN_RATE_BY_PRODUCT_COUNTRY_SQL = f"""WITH {CLEAN_SALES_CTE}, {_rates_sql(["stockcode", "description", "country"])}
+SELECT stockcode, description, country, total_sales_qty, total_return_qty,
+       {_PCT} AS return_percentage, {_FLAG} AS data_quality_flag,
+       CAST(rank() OVER (PARTITION BY country
+                         ORDER BY CAST(total_return_qty AS DOUBLE) / total_sales_qty DESC) AS INTEGER)
+           AS rank_by_return
+FROM rates"""
+
+RETURN_RATE_BY_MONTH_SQL = f"""WITH {CLEAN_SALES_CTE},
+m AS (
+    SELECT CAST(date_trunc('month', invoicedate) AS TIMESTAMP) AS month_start,
+           CAST(coalesce(sum(quantity) FILTER (WHERE is_return = 0), 0) AS BIGINT) AS total_sales_qty,
+           CAST(coalesce(sum(abs(quantity)) FILTER (WHERE is_return = 1), 0) AS BIGINT) AS total_return_qty
+    FROM customer_sales WHERE invoicedate IS NOT NULL GROUP BY 1
+)
+SELECT month_start, total_sales_qty, total_return_qty, {_PCT} AS return_percentage FROM m ORDER BY 1"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numeric import round_half_up_div, sum_exact, unscaled
 from tillbook.functions.text import title_case
 from tillbook.functions.time import day_of, iso_weekday, month_start
+from tillbook.operators.cleaning import CLEAN_SALES_CTE, ratio_sql, title_case_sql
 
 
 def revenue_by_year(sales: DataFrame) -> DataFrame:
@@ -126,3 +127,73 @@ def weekday_hour_revenue(sales: DataFrame) -> DataFrame:
         .agg(sum_exact("totalamount").alias("revenue"), F.count_distinct("invoice").alias("orders"))
         .orderBy("weekday", "hour")
     )
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+_MONTH = "CAST(date_trunc('month', invoicedate) AS TIMESTAMP)"
+
+REVENUE_BY_YEAR_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT CAST(year(invoicedate) AS INTEGER) AS invoice_year,
+       CAST(sum(totalamount) AS DECIMAL(38,3)) AS total_revenue
+FROM clean_sales GROUP BY 1 ORDER BY 1 DESC NULLS FIRST"""
+
+REVENUE_BY_CALENDAR_MONTH_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT CAST(month(invoicedate) AS INTEGER) AS invoice_month,
+       CAST(sum(totalamount) AS DECIMAL(38,3)) AS total_revenue
+FROM clean_sales GROUP BY 1 ORDER BY 2 DESC NULLS FIRST"""
+
+_MONTHLY_CTE = f"""{CLEAN_SALES_CTE},
+monthly AS (
+    SELECT {_MONTH} AS month_start, CAST(sum(totalamount) AS DECIMAL(38,3)) AS total_revenue
+    FROM clean_sales GROUP BY 1
+)"""
+
+MONTHLY_REVENUE_SQL = f"WITH {_MONTHLY_CTE} SELECT * FROM monthly ORDER BY month_start NULLS LAST"
+
+REVENUE_MOM_GROWTH_SQL = f"""WITH {_MONTHLY_CTE},
+with_prev AS (
+    SELECT month_start, total_revenue,
+           coalesce(lag(total_revenue) OVER (ORDER BY month_start NULLS LAST), total_revenue)
+               AS prev_month_revenue
+    FROM monthly
+)
+SELECT month_start, total_revenue, prev_month_revenue,
+       {ratio_sql("(total_revenue - prev_month_revenue) * 1000", "prev_month_revenue * 1000", 2, 100)}
+           AS mom_growth_pct
+FROM with_prev ORDER BY month_start NULLS LAST"""
+
+REVENUE_ROLLING_AVG_SQL = f"""WITH {_MONTHLY_CTE},
+rolled AS (
+    SELECT month_start, total_revenue,
+           sum(total_revenue) OVER w AS s, count(total_revenue) OVER w AS n
+    FROM monthly
+    WINDOW w AS (ORDER BY month_start NULLS LAST ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+)
+SELECT month_start AS "Month", total_revenue AS "Revenue",
+       {ratio_sql("s * 1000", "n * 1000", 2)} AS rolling_3m_avg
+FROM rolled ORDER BY 1 NULLS LAST"""
+
+REVENUE_BY_COUNTRY_MONTH_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT {title_case_sql("country")} AS country_name, {_MONTH} AS month_start,
+       CAST(sum(totalamount) AS DECIMAL(38,3)) AS total_revenue, count(*) AS lines
+FROM clean_sales GROUP BY 1, 2"""
+
+ANONYMOUS_REVENUE_SHARE_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT {_MONTH} AS month_start,
+       CAST(sum(totalamount) AS DECIMAL(38,3)) AS total_revenue,
+       CAST(coalesce(sum(totalamount) FILTER (WHERE customerid IS NOT NULL), 0) AS DECIMAL(38,3)) AS known_revenue,
+       CAST(coalesce(sum(totalamount) FILTER (WHERE customerid IS NULL), 0) AS DECIMAL(38,3)) AS anonymous_revenue
+FROM clean_sales GROUP BY 1"""
+
+DAILY_REVENUE_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT CAST(invoicedate AS DATE) AS invoice_day,
+       CAST(sum(totalamount) AS DECIMAL(38,3)) AS revenue,
+       count(DISTINCT invoice) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       count(DISTINCT customerid) AS customers
+FROM clean_sales WHERE invoicedate IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+WEEKDAY_HOUR_REVENUE_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT CAST(isodow(invoicedate) AS INTEGER) AS weekday, CAST(hour(invoicedate) AS INTEGER) AS hour,
+       CAST(sum(totalamount) AS DECIMAL(38,3)) AS revenue, count(DISTINCT invoice) AS orders
+FROM clean_sales WHERE invoicedate IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
