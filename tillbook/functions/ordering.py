@@ -61,15 +61,20 @@ def with_global_position(
 
 
 def lag_by_position(
-    df: DataFrame, keys: Sequence[str], values: Sequence[str], prefix: str = "prev_"
+    df: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    prefix: str = "prev_",
+    offset: int = 1,
 ) -> DataFrame:
-    """Attach the previous row's ``values`` when it belongs to the same ``keys``.
+    """Attach the ``values`` of the row ``offset`` positions earlier (negative: later)
+    when it belongs to the same ``keys``.
 
     ``df`` must carry ``_pos`` from ``with_global_position`` with ``keys``
-    leading the order.  Missing predecessors give NULLs.
+    leading the order.  Missing neighbours give NULLs.
     """
     prev = df.select(
-        (F.col(POSITION) + 1).alias(POSITION),
+        (F.col(POSITION) + offset).alias(POSITION),
         *[F.col(k).alias(f"_pk_{k}") for k in keys],
         *[F.col(v).alias(f"{prefix}{v}") for v in values],
     )

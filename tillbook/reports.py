@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import cleaning, cohorts, ltv, rankings, returns, rfm, trends
+from tillbook.operators import (
+    cleaning,
+    cohorts,
+    customers,
+    ltv,
+    orders,
+    products,
+    quality,
+    rankings,
+    returns,
+    rfm,
+    trends,
+)
 from tillbook.plans import tables as T
 from tillbook.sources import exports as X
 from tillbook.sources.batches import batch_reconciliation as _reconcile
@@ -241,3 +253,79 @@ def ltv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return ltv.ltv_by_group(
         customer_ltv(spark, data_dir), customer_cohorts(spark, data_dir), "cohort_month"
     )
+
+
+# Orders -----------------------------------------------------------------------------
+
+
+def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.invoice_summary(T.sales(spark, data_dir))
+
+
+def monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.monthly_order_kpis(T.sales(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.approx_order_value_quantiles(T.sales(spark, data_dir))
+
+
+# Products ---------------------------------------------------------------------------
+
+
+def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_dimension(T.sales(spark, data_dir))
+
+
+def product_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_description_conflicts(T.sales(spark, data_dir))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.price_changes(T.sales(spark, data_dir))
+
+
+def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_pair_counts(T.sales(spark, data_dir))
+
+
+def association_rules_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.association_rules_pairs(T.sales(spark, data_dir))
+
+
+def approx_top_products_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.approx_top_products_by_quantity(T.sales(spark, data_dir))
+
+
+# Feed quality -----------------------------------------------------------------------
+
+
+def country_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.country_variants_report(T.raw_lines(spark, data_dir))
+
+
+def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrivals_by_month(T.line_feed(spark, data_dir))
+
+
+def batch_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.batch_quality_metrics(T.line_feed(spark, data_dir))
+
+
+# Customer sequences -----------------------------------------------------------------
+
+
+def customer_interpurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_interpurchase_gaps(T.known(spark, data_dir))
+
+
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_country_history(T.known(spark, data_dir))
+
+
+def return_to_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.return_to_purchase_match(T.known(spark, data_dir))
+
+
+def approx_distinct_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.approx_distinct_products_by_country(T.sales(spark, data_dir))
