@@ -93,11 +93,10 @@ def exclude_admin_lines(lines: DataFrame, terms: DataFrame) -> DataFrame:
     return kept
 
 
-def prepared_lines(raw: DataFrame, prefix: str = "C") -> DataFrame:
-    """Deduplicated, valid, normalized lines with amount and return flag (before exclusion)."""
+def normalize_lines(lines: DataFrame, prefix: str = "C") -> DataFrame:
+    """Steps 2-6 on already deduplicated lines; extra columns pass through."""
     return (
-        dedup_lines(raw)
-        .transform(fill_description)
+        lines.transform(fill_description)
         .transform(valid_lines)
         .transform(title_case_description)
         .transform(line_amount)
@@ -105,6 +104,16 @@ def prepared_lines(raw: DataFrame, prefix: str = "C") -> DataFrame:
     )
 
 
+def prepared_lines(raw: DataFrame, prefix: str = "C") -> DataFrame:
+    """Deduplicated, valid, normalized lines with amount and return flag (before exclusion)."""
+    return normalize_lines(dedup_lines(raw), prefix)
+
+
+def clean_new_lines(lines: DataFrame, terms: DataFrame, prefix: str = "C") -> DataFrame:
+    """Clean lines already deduplicated elsewhere (incremental loads); extra columns pass."""
+    return exclude_admin_lines(normalize_lines(lines, prefix), terms)
+
+
 def clean_sales(raw: DataFrame, terms: DataFrame, prefix: str = "C") -> DataFrame:
     """The clean sales table: eight raw columns, then ``totalamount`` and ``is_return``."""
     return exclude_admin_lines(prepared_lines(raw, prefix), terms).select(*SALES_COLUMNS)

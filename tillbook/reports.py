@@ -25,7 +25,12 @@ from tillbook.operators import (
     rfm,
     trends,
 )
+from tillbook.plans import history as H
+from tillbook.plans import incremental as I
+from tillbook.plans import refresh as RF
+from tillbook.plans import storage as S
 from tillbook.plans import tables as T
+from tillbook.schema import RAW_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 from tillbook.sources import exports as X
 from tillbook.sources.batches import batch_reconciliation as _reconcile
 from tillbook.sources.exclusion import exclusion_terms
@@ -39,7 +44,9 @@ def load_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_invoice_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.parsed_exports(T.exports(spark, data_dir))
+    """Parsed export rows; rejected rows are written to a quarantine table first."""
+    quarantine = T.workspace(spark, "export_quarantine")
+    return X.parse_invoice_exports(T.exports(spark, data_dir), quarantine_path=quarantine)
 
 
 def invoice_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +61,23 @@ def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _published_clean_tables(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    root = T.workspace(spark, "clean_tables")
+    sales_path, known_path = f"{root}/sales", f"{root}/customer_sales"
+    S.publish_clean_tables(T.raw_lines(spark, data_dir), exclusion_terms(spark), sales_path, known_path)
+    return sales_path, known_path
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.sales(spark, data_dir)
+    """Rebuild and store the clean sales and customer tables; return the stored sales."""
+    sales_path, _ = _published_clean_tables(spark, data_dir)
+    return spark.read.schema(SALES_SCHEMA).parquet(sales_path)
 
 
 def customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.known(spark, data_dir)
+    """Rebuild and store the clean tables; return the stored customer table."""
+    _, known_path = _published_clean_tables(spark, data_dir)
+    return spark.read.schema(SALES_SCHEMA).parquet(known_path)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +277,11 @@ def ltv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.invoice_summary(T.sales(spark, data_dir))
+    """Store the invoice table (range-partitioned and sorted by invoice) and return it."""
+    path = T.workspace(spark, "invoices")
+    table = orders.invoice_summary(T.sales(spark, data_dir))
+    S.publish_table(table.repartitionByRange("invoice").sortWithinPartitions("invoice"), path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +296,11 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_dimension(T.sales(spark, data_dir))
+    """Replace the stored product table and return it."""
+    path = T.workspace(spark, "products")
+    table = products.product_dimension(T.sales(spark, data_dir))
+    S.publish_table(table, path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def product_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,7 +346,11 @@ def customer_interpurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_country_history(T.known(spark, data_dir))
+    """Merge all known-customer lines into a stored country history and return it."""
+    path = T.workspace(spark, "country_history")
+    known = T.known(spark, data_dir)
+    H.merge_country_history(known, known, path)
+    return H.read_country_history(spark, path)
 
 
 def return_to_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,3 +359,50 @@ def return_to_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.approx_distinct_products_by_country(T.sales(spark, data_dir))
+
+
+# Stored layouts and loads -----------------------------------------------------------
+
+
+def sales_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean sales partitioned by invoice month and return what is read back."""
+    path = T.workspace(spark, "sales_layout")
+    S.write_sales_layout(T.sales(spark, data_dir), path)
+    return S.read_sales_layout(spark, path)
+
+
+def sales_layout_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every delivered batch, in delivery order, to a month-partitioned sales store."""
+    path = T.workspace(spark, "sales_layout_merge")
+    S.merge_batches_into_layout(
+        T.line_feed(spark, data_dir),
+        T.batches(spark, data_dir),
+        exclusion_terms(spark),
+        f"{path}/sales",
+        f"{path}/applied",
+    )
+    return S.read_sales_layout(spark, f"{path}/sales").select(*SALES_COLUMNS)
+
+
+def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the line feed batch by batch into fresh sales tables and return the loaded sales."""
+    state = T.workspace(spark, "incremental_sales")
+    I.incremental_load(
+        T.line_feed(spark, data_dir), T.batches(spark, data_dir), exclusion_terms(spark), state
+    )
+    return I.loaded_sales(spark, state)
+
+
+def clean_sales_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the till feed and the parsed wholesale export together; store and return it."""
+    root = T.workspace(spark, "combined_sales")
+    parsed = X.parse_invoice_exports(T.exports(spark, data_dir), quarantine_path=f"{root}/quarantine")
+    combined = T.raw_lines(spark, data_dir).unionByName(parsed.select(*RAW_COLUMNS))
+    S.publish_clean_tables(combined, exclusion_terms(spark), f"{root}/sales", f"{root}/customer_sales")
+    return spark.read.schema(SALES_SCHEMA).parquet(f"{root}/sales")
+
+
+def reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the clean tables and store all sixteen reports; one row per stored report."""
+    root = T.workspace(spark, "refresh")
+    return RF.refresh_reports(T.raw_lines(spark, data_dir), exclusion_terms(spark), root)
