@@ -104,6 +104,23 @@ def normalize_lines(lines: DataFrame, prefix: str = "C") -> DataFrame:
     )
 
 
+def exclusion_condition(terms: DataFrame, max_terms: int = 100_000) -> Column:
+    """A row filter keeping lines that match no exclusion term.
+
+    For streams, where a stream-static anti join is not available: the lookup
+    is read once (after checking it holds at most ``max_terms`` rows) and
+    becomes two IN-set predicates evaluated inside generated code.
+    """
+    bounded = terms.limit(max_terms + 1).collect()
+    if len(bounded) > max_terms:
+        raise ValueError(f"exclusion lookup has more than {max_terms} terms")
+    codes = sorted({r.exclusion_value for r in bounded if r.exclusion_type == "stockcode" and r.exclusion_value is not None})
+    descs = sorted({r.exclusion_value for r in bounded if r.exclusion_type == "description" and r.exclusion_value is not None})
+    code_hit = F.coalesce(F.col("stockcode").isin(codes), F.lit(False)) if codes else F.lit(False)
+    desc_hit = F.coalesce(F.col("description").isin(descs), F.lit(False)) if descs else F.lit(False)
+    return ~code_hit & ~desc_hit
+
+
 def prepared_lines(raw: DataFrame, prefix: str = "C") -> DataFrame:
     """Deduplicated, valid, normalized lines with amount and return flag (before exclusion)."""
     return normalize_lines(dedup_lines(raw), prefix)
@@ -228,22 +245,24 @@ _DESCRIPTION_SQL = ", ".join(
     for v in ("Bank Charges", "Carriage", "Discount", "Postage", "Manual", "Next Day Carriage", "Dotcom Postage")
 )
 
-PREPARED_LINES_CTE = f"""
-dedup AS (
-    SELECT DISTINCT invoice, stockcode, description, quantity, invoicedate, price, customerid, country
-    FROM invoice_lines
-),
+_RAW_LIST = "invoice, stockcode, description, quantity, invoicedate, price, customerid, country"
+
+
+def cleaning_ctes(dedup_sql: str, carry: str = "") -> str:
+    """The cleaning steps as CTEs ``dedup``, ``prepared``, ``clean_sales``, ``customer_sales``
+    and ``purchases`` over a given deduplication query; ``carry`` lists extra columns
+    (with a trailing comma) passed through from it."""
+    return f"""
+dedup AS ({dedup_sql}),
 prepared AS (
     SELECT invoice, stockcode,
            {title_case_sql("trim(coalesce(nullif(description, ''), 'Unknown'))")} AS description,
-           quantity, invoicedate, price, customerid, country,
+           quantity, invoicedate, price, customerid, country, {carry}
            CAST(CAST(quantity AS DECIMAL(10,0)) * price AS DECIMAL(23,3)) AS totalamount,
            CAST(CASE WHEN starts_with(invoice, 'C') OR quantity < 0 THEN 1 ELSE 0 END AS INTEGER) AS is_return
     FROM dedup
     WHERE price > 0 AND quantity <> 0
-)"""
-
-CLEAN_SALES_CTE = f"""{PREPARED_LINES_CTE},
+),
 clean_sales AS (
     SELECT * FROM prepared
     WHERE (stockcode IS NULL OR stockcode NOT IN ({_STOCKCODE_SQL}))
@@ -252,6 +271,9 @@ clean_sales AS (
 customer_sales AS (SELECT * FROM clean_sales WHERE customerid IS NOT NULL),
 purchases AS (SELECT * FROM customer_sales WHERE is_return = 0)"""
 
+
+CLEAN_SALES_CTE = cleaning_ctes(f"SELECT DISTINCT {_RAW_LIST} FROM invoice_lines")
+
 LOAD_INVOICE_LINES_SQL = """
 SELECT invoice, stockcode, description, quantity, invoicedate, price, customerid, country
 FROM invoice_lines"""

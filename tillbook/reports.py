@@ -31,6 +31,7 @@ from tillbook.plans import refresh as RF
 from tillbook.plans import storage as S
 from tillbook.plans import tables as T
 from tillbook.schema import RAW_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
+from tillbook.streaming import watermark as W
 from tillbook.sources import exports as X
 from tillbook.sources.batches import batch_reconciliation as _reconcile
 from tillbook.sources.exclusion import exclusion_terms
@@ -406,3 +407,8 @@ def reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the clean tables and store all sixteen reports; one row per stored report."""
     root = T.workspace(spark, "refresh")
     return RF.refresh_reports(T.raw_lines(spark, data_dir), exclusion_terms(spark), root)
+
+
+def stream_daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with a seven-day lateness limit, judged line by line in arrival order."""
+    return W.daily_revenue_with_lateness(T.line_feed(spark, data_dir), exclusion_terms(spark))
