@@ -25,6 +25,11 @@ from tillbook.operators import (
     rfm,
     trends,
 )
+from tillbook.models import anomalies as M_anomalies
+from tillbook.models import churn as M_churn
+from tillbook.models import clusters as M_clusters
+from tillbook.models import forecast as M_forecast
+from tillbook.models import recommend as M_recommend
 from tillbook.plans import history as H
 from tillbook.plans import incremental as I
 from tillbook.plans import refresh as RF
@@ -412,3 +417,26 @@ def reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with a seven-day lateness limit, judged line by line in arrival order."""
     return W.daily_revenue_with_lateness(T.line_feed(spark, data_dir), exclusion_terms(spark))
+
+
+# Models -----------------------------------------------------------------------------
+
+
+def customer_clusters_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M_clusters.customer_clusters_rfm(rfm.rfm_metrics(T.known(spark, data_dir)))
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M_churn.churn_risk_scores(T.known(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M_recommend.product_recommendations(T.known(spark, data_dir))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M_forecast.product_demand_forecast(T.sales(spark, data_dir))
+
+
+def invoice_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M_anomalies.invoice_anomaly_flags(T.sales(spark, data_dir))
