@@ -210,6 +210,10 @@ def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_scores_approx(rfm.rfm_metrics(T.known(spark, data_dir)))
 
 
+def rfm_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_segment_transitions(T.known(spark, data_dir))
+
+
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_monthly_revenue(T.known(spark, data_dir), rfm_segments(spark, data_dir))
 
