@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A word is a maximal run of letters and decimal digits; anything else separates words.
 _SEPARATOR = r"([^\p{L}\p{Nd}])"
+_NOT_WORD_OR_SPACE = r"[^\p{L}\p{Nd} ]"
 
 
 def title_case(c: Column | str) -> Column:
@@ -18,7 +19,11 @@ def title_case(c: Column | str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     spaced = F.regexp_replace(col, _SEPARATOR, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _SEPARATOR + " ", "$1")
+    general = F.regexp_replace(F.initcap(spaced), _SEPARATOR + " ", "$1")
+    # Most descriptions hold only letters, digits and spaces; for them the
+    # words are exactly the space-separated runs, so ``initcap`` alone is
+    # equal and one regex test replaces two regex rewrites.
+    return F.when(col.rlike(_NOT_WORD_OR_SPACE), general).otherwise(F.initcap(col))
 
 
 def blank_to_null(c: Column | str) -> Column:
