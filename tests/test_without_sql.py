@@ -197,3 +197,17 @@ def test_demand_forecast_slope_matches_least_squares(spark, folder):
             units[int(t)] = q
         slope = np.polyfit(np.arange(window, dtype=float), units, 1)[0]
         assert math.isclose(fc.loc[code, "slope"], slope, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_churn_model_ranks_held_out_customers(spark, data_root):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from tillbook.models import churn
+
+    examples = churn.training_examples(T.known(spark, f"{data_root}/sf0.01")).checkpoint(eager=True)
+    # One customer in five, chosen by a hash of the id, is kept out of training.
+    held = F.abs(F.xxhash64("customerid")) % 5 == 0
+    models = churn.fit_churn_model(examples.where(~held))
+    scored = churn.score(models, examples.where(held))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label").evaluate(scored)
+    assert auc > 0.7
