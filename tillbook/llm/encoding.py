@@ -14,7 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # The chunk table starts afresh beyond this many entries, which bounds a worker's memory.
-MAX_CHUNKS = 600_000
+MAX_CHUNKS = 1_500_000
 
 _SPACE = r"[^\S\x1c-\x1f]"
 _OTHER = r"[\S\x1c-\x1f]"
