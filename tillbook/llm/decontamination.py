@@ -14,10 +14,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.words import mix, shingles, text_blocks
+from tillbook.llm.words import shingles, text_blocks
 from tillbook.plans.tables import table_path
 
 WINDOW = 8
@@ -35,18 +36,19 @@ UNITS = frozenset(
     " cent cents percent km/h mph".split()
 )
 _NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*[%$€£]?")
-_EDGE = re.compile(r"^[^\w$€£+-]+|[^\w%$€£]+$")
+_PUNCTUATION = ".,;:!?\"'()[]{}<>|*#&~`…“”„‘’«»¿¡—–"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 
 def template_word(word: str) -> str:
     """The word without punctuation in lower case, or the placeholder of its type."""
-    bare = _EDGE.sub("", word)
-    if _NUMBER.fullmatch(bare):
+    bare = word.strip(_PUNCTUATION)
+    if not bare.isalpha() and _NUMBER.fullmatch(bare):
         return NUMBER
-    if bare.lower() in UNITS:
+    lower = bare.lower()
+    if lower in UNITS:
         return UNIT
-    return NAME if bare[:1].isupper() else bare.lower()
+    return NAME if bare[:1].isupper() else lower
 
 
 class _Templates(dict):
@@ -59,22 +61,16 @@ class _Templates(dict):
         if len(self) > self.LIMIT:
             self.clear()
         form = template_word(word)
-        code = self._SLOTS.get(form) or int(_hash(form))
+        code = self._SLOTS.get(form) or xxhash.xxh3_64_intdigest(form.encode("utf-8", "surrogatepass")) | 4
         self[word] = code
         return code
 
 
-def _hash(form: str) -> np.uint64:
-    data = np.frombuffer(form.encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint64)
-    powers = np.cumprod(np.full(len(data), 0x9E3779B97F4A7C15, np.uint64))
-    return mix(np.array([(data + np.uint64(1)) @ powers + np.uint64(len(data))], np.uint64))[0] | np.uint64(4)
-
-
 _templates = _Templates()
 
 
 def template_codes(words: list[str]) -> np.ndarray:
-    return np.fromiter((_templates[w] for w in words), np.uint64, len(words))
+    return np.fromiter(map(_templates.__getitem__, words), np.uint64, len(words))
 
 
 class BenchmarkWindows:
@@ -132,7 +128,7 @@ def _consistent(item: list[str], text: list[str]) -> bool:
     values: dict[str, str] = {}
     for ours, theirs in zip(item, text):
         if template_word(ours) in (NUMBER, NAME, UNIT):
-            ours, theirs = _EDGE.sub("", ours), _EDGE.sub("", theirs)
+            ours, theirs = ours.strip(_PUNCTUATION), theirs.strip(_PUNCTUATION)
             if values.setdefault(ours, theirs) != theirs:
                 return False
     return True
