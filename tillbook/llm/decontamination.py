@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.words import shingles, text_blocks
+from tillbook.llm.words import kept_by_worker, shingles, text_blocks
 from tillbook.plans.tables import table_path
 
 WINDOW = 8
@@ -66,11 +66,9 @@ class _Templates(dict):
         return code
 
 
-_templates = _Templates()
-
-
 def template_codes(words: list[str]) -> np.ndarray:
-    return np.fromiter(map(_templates.__getitem__, words), np.uint64, len(words))
+    templates = kept_by_worker("templates", _Templates)
+    return np.fromiter(map(templates.__getitem__, words), np.uint64, len(words))
 
 
 class BenchmarkWindows:

@@ -8,11 +8,12 @@ chunks, and each worker encodes a chunk once while it stays in the chunk table.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from tillbook.llm.words import kept_by_worker
+
 # The chunk table starts afresh beyond this many entries, which bounds a worker's memory.
 MAX_CHUNKS = 1_500_000
 
@@ -78,7 +79,6 @@ class ChunkEncoder:
         return [ids[ends[a] : ends[b]] for a, b in zip(bounds, bounds[1:])]
 
 
-@lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> ChunkEncoder:
-    """The worker's encoder for a tokenizer file; it lives as long as the worker."""
-    return ChunkEncoder(tokenizer_file)
+    """The worker's encoder for a tokenizer file; it serves all its tasks."""
+    return kept_by_worker(("encoder", tokenizer_file), lambda: ChunkEncoder(tokenizer_file))

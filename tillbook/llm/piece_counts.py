@@ -15,14 +15,13 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.words import text_blocks
+from tillbook.llm.words import kept_by_worker, text_blocks
 from tillbook.plans.tables import table_path
 
 SPACE = "▁"
@@ -80,7 +79,6 @@ def rank_scores(pieces: list[str]) -> dict[str, float]:
     return {piece: -math.log(rank) for rank, piece in enumerate(pieces, 2) if piece}
 
 
-@lru_cache(maxsize=1)
 def _counter(model_file: str) -> tuple[PieceCounter, dict[str, int]]:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     plain = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
@@ -95,7 +93,7 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = _counter(model_file)
+        counter, known = kept_by_worker(("pieces", model_file), lambda: _counter(model_file))
         for batch in batches:
             for block in text_blocks(batch):
                 texts = [(t or "").split() for t in block["text"].to_pylist()]

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
-from tillbook.llm.words import hashed_words, mix, shingles, text_blocks
+from tillbook.llm.words import hashed_words, kept_by_worker, mix, shingles, text_blocks
 from tillbook.plans.tables import table_path, workspace
 
 SHINGLE_WORDS = 5
@@ -84,6 +84,7 @@ def signatures(members: np.ndarray, rare: np.ndarray, band: int) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    kept_by_worker("sets", dict)
     for batch in batches:
         for block in text_blocks(batch):
             words, bounds = hashed_words(block["text"], fold_case=True)

@@ -5,7 +5,8 @@ A word is a maximal run of characters other than space and U+0009 to U+000D.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Texts are hashed in blocks of about this many bytes, so that temporary arrays stay small.
 BLOCK_BYTES = 1 << 20
 
+_kept: dict[Hashable, Any] = {}
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SHINGLE = np.cumprod(np.full(16, 0xD1342543DE82EF95, np.uint64))
@@ -25,6 +28,18 @@ _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
+def kept_by_worker(name: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build`` returns, kept by a Python worker from task to task.
+
+    A worker keeps one such object; the next operator's takes its place, so the tables of
+    a pipeline's stages don't add up in memory.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = build()
+    return _kept[name]
+
+
 def word_count(text: Column | str) -> Column:
     """Number of words of a text as long; NULL has none."""
     c = F.col(text) if isinstance(text, str) else text
