@@ -65,9 +65,19 @@ def training_examples(known: DataFrame) -> DataFrame:
 
 
 def current_behaviour(known: DataFrame) -> DataFrame:
+    """Features of every known customer at the latest purchase.
+
+    A customer without a dated purchase counts as inactive for as long as anyone has been known.
+    """
     dated = purchases(known).where(F.col("invoicedate").isNotNull())
     anchor = dated.agg(F.max("invoicedate").alias("_anchor"))
-    return behaviour(with_scalars(dated, anchor), F.col("_anchor"))
+    active = behaviour(with_scalars(dated, anchor), F.col("_anchor"))
+    longest = active.agg(F.coalesce(F.max("tenure_days"), F.lit(0.0)).alias("_longest"))
+    everyone = known.where(F.col("customerid").isNotNull()).select("customerid").distinct()
+    filled = {
+        name: F.coalesce(F.col(name), F.col("_longest") if name == "recency_days" else F.lit(0.0)) for name in FEATURES
+    }
+    return with_scalars(everyone.join(active, "customerid", "left"), longest).withColumns(filled).drop("_longest")
 
 
 def _pipeline_parts():

@@ -19,7 +19,10 @@ from tillbook.operators.cohorts import month_offset
 
 
 def product_demand_forecast(sales: DataFrame, window: int = 12, horizon: int = 3) -> DataFrame:
-    """Forecast net units for the next ``horizon`` months of every product sold in the window."""
+    """Forecast net units for the next ``horizon`` months of every product with dated sales.
+
+    A product without sales in the window is forecast to sell nothing.
+    """
     monthly = (
         sales.where(F.col("invoicedate").isNotNull() & F.col("stockcode").isNotNull())
         .groupBy("stockcode", month_start("invoicedate").alias("month_start"))
@@ -30,10 +33,9 @@ def product_demand_forecast(sales: DataFrame, window: int = 12, horizon: int = 3
     placed = with_scalars(monthly, origin).withColumn(
         "_t", (month_offset(F.col("month_start"), F.col("_origin")) + (window - 1)).cast("double")
     )
-    recent = placed.where((F.col("_t") >= 0) & (F.col("_t") <= window - 1))
-    sums = recent.groupBy("stockcode", "_origin").agg(
-        F.sum("_units").alias("_sy"), F.sum(F.col("_t") * F.col("_units")).alias("_sty")
-    )
+    recent = (F.col("_t") >= 0) & (F.col("_t") <= window - 1)
+    units = F.when(recent, F.col("_units")).otherwise(0.0)
+    sums = placed.groupBy("stockcode", "_origin").agg(F.sum(units).alias("_sy"), F.sum(F.col("_t") * units).alias("_sty"))
     n = float(window)
     st = n * (n - 1) / 2
     stt = (n - 1) * n * (2 * n - 1) / 6

@@ -104,23 +104,6 @@ def normalize_lines(lines: DataFrame, prefix: str = "C") -> DataFrame:
     )
 
 
-def exclusion_condition(terms: DataFrame, max_terms: int = 100_000) -> Column:
-    """A row filter keeping lines that match no exclusion term.
-
-    For streams, where a stream-static anti join is not available: the lookup
-    is read once (after checking it holds at most ``max_terms`` rows) and
-    becomes two IN-set predicates evaluated inside generated code.
-    """
-    bounded = terms.limit(max_terms + 1).collect()
-    if len(bounded) > max_terms:
-        raise ValueError(f"exclusion lookup has more than {max_terms} terms")
-    codes = sorted({r.exclusion_value for r in bounded if r.exclusion_type == "stockcode" and r.exclusion_value is not None})
-    descs = sorted({r.exclusion_value for r in bounded if r.exclusion_type == "description" and r.exclusion_value is not None})
-    code_hit = F.coalesce(F.col("stockcode").isin(codes), F.lit(False)) if codes else F.lit(False)
-    desc_hit = F.coalesce(F.col("description").isin(descs), F.lit(False)) if descs else F.lit(False)
-    return ~code_hit & ~desc_hit
-
-
 def prepared_lines(raw: DataFrame, prefix: str = "C") -> DataFrame:
     """Deduplicated, valid, normalized lines with amount and return flag (before exclusion)."""
     return normalize_lines(dedup_lines(raw), prefix)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.numeric import round_half_up_div, sum_exact
 from tillbook.functions.ordering import (
     POSITION,
     RANGE,
@@ -19,8 +20,8 @@ from tillbook.functions.ordering import (
     with_global_position,
 )
 from tillbook.functions.text import title_case
-from tillbook.functions.time import MICROS_PER_DAY, elapsed_micros, whole_days
-from tillbook.operators.cleaning import CLEAN_SALES_CTE, purchases, title_case_sql
+from tillbook.functions.time import MICROS_PER_DAY, elapsed_micros, month_start, whole_days
+from tillbook.operators.cleaning import CLEAN_SALES_CTE, purchases, ratio_sql, title_case_sql
 
 
 def customer_interpurchase_gaps(known: DataFrame) -> DataFrame:
@@ -68,6 +69,47 @@ def customer_interpurchase_gaps(known: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_rate_by_cohort(known: DataFrame, days: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Share of each acquisition cohort whose second order came within ``days`` days of the first."""
+    dated = purchases(known).where(F.col("invoicedate").isNotNull())
+    orders = dated.groupBy("customerid", "invoice").agg(F.min("invoicedate").alias("_t"))
+    first = orders.groupBy("customerid").agg(F.min(F.struct("_t", "invoice")).alias("_first"))
+    other = F.when(F.col("invoice") != F.col("_first.invoice"), F.col("_t"))
+    customers = orders.join(first, "customerid").groupBy("customerid").agg(
+        F.min("_first._t").alias("_start"), F.min(other).alias("_second")
+    )
+    gap = elapsed_micros("_start", "_second")
+    counts = customers.groupBy(month_start("_start").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        *(F.count(F.when(gap <= d * MICROS_PER_DAY, 1)).alias(f"_within_{d}") for d in days),
+    )
+    rates = [round_half_up_div(f"_within_{d}", "cohort_size", places=2, factor=100).alias(f"repeat_{d}d_pct") for d in days]
+    return counts.select("cohort_month", "cohort_size", *rates).orderBy("cohort_month")
+
+
+def customer_reactivation(known: DataFrame, inactive_days: int = 90) -> DataFrame:
+    """Customers who bought again after ``inactive_days`` days or more, per month, and what they spent in it."""
+    dated = purchases(known).where(F.col("invoicedate").isNotNull())
+    times = dated.select("customerid", F.col("invoicedate").alias("_t")).distinct()
+    ordered = with_global_position(times, [F.col("customerid").asc(), F.col("_t").asc()])
+    gap = elapsed_micros("prev__t", "_t")
+    back = (
+        lag_by_position(ordered, ["customerid"], ["_t"])
+        .where(gap >= inactive_days * MICROS_PER_DAY)
+        .select("customerid", month_start("_t").alias("month_start"))
+        .distinct()
+    )
+    spent = dated.groupBy("customerid", month_start("invoicedate").alias("month_start")).agg(
+        sum_exact("totalamount").alias("_revenue")
+    )
+    return (
+        back.join(spent, ["customerid", "month_start"])
+        .groupBy("month_start")
+        .agg(F.count(F.lit(1)).alias("reactivated_customers"), sum_exact("_revenue").alias("reactivated_revenue"))
+        .orderBy("month_start")
+    )
+
+
 def customer_country_history(known: DataFrame) -> DataFrame:
     """Slowly changing dimension: the periods in which each buyer bought from one country.
 
@@ -217,3 +259,33 @@ SELECT r.customerid, r.stockcode, r.invoice AS return_invoice, r.invoicedate AS
        CAST((epoch_us(r.invoicedate) - epoch_us(b.invoicedate)) // 86400000000 AS INTEGER) AS days_to_return
 FROM rets r ASOF LEFT JOIN buys b
   ON r.customerid = b.customerid AND r.stockcode = b.stockcode AND r.invoicedate >= b.invoicedate"""
+
+_DATED_PURCHASES = f"""{CLEAN_SALES_CTE},
+dated AS (
+    SELECT * FROM clean_sales WHERE customerid IS NOT NULL AND is_return = 0 AND invoicedate IS NOT NULL
+)"""
+
+_WITHIN_SQL = ", ".join(
+    f"{ratio_sql(f'count(*) FILTER (gap <= {d} * 86400000000)', 'count(*)', factor=100)} AS repeat_{d}d_pct" for d in (30, 60, 90)
+)
+
+REPEAT_PURCHASE_RATE_BY_COHORT_SQL = f"""WITH {_DATED_PURCHASES},
+orders AS (SELECT customerid, invoice, min(invoicedate) AS t FROM dated GROUP BY customerid, invoice),
+numbered AS (SELECT customerid, t, row_number() OVER (PARTITION BY customerid ORDER BY t) AS n FROM orders),
+buyers AS (
+    SELECT a.t AS first, epoch_us(b.t) - epoch_us(a.t) AS gap
+    FROM numbered a LEFT JOIN numbered b ON b.customerid = a.customerid AND b.n = 2 WHERE a.n = 1
+)
+SELECT CAST(date_trunc('month', first) AS TIMESTAMP) AS cohort_month, count(*) AS cohort_size, {_WITHIN_SQL}
+FROM buyers GROUP BY cohort_month"""
+
+CUSTOMER_REACTIVATION_SQL = f"""WITH {_DATED_PURCHASES},
+gaps AS (
+    SELECT customerid, invoicedate AS t, lag(invoicedate) OVER (PARTITION BY customerid ORDER BY invoicedate) AS p FROM dated
+),
+back AS (
+    SELECT DISTINCT customerid, date_trunc('month', t) AS m FROM gaps WHERE epoch_us(t) - epoch_us(p) >= 90 * 86400000000
+)
+SELECT CAST(m AS TIMESTAMP) AS month_start, count(DISTINCT customerid) AS reactivated_customers,
+       CAST(sum(totalamount) AS DECIMAL(38,3)) AS reactivated_revenue
+FROM back JOIN dated USING (customerid) WHERE date_trunc('month', invoicedate) = m GROUP BY m"""

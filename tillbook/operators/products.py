@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.ordering import POSITION, RANGE, with_global_position
 from tillbook.functions.scalars import with_scalars
+from tillbook.functions.time import month_start
 from tillbook.operators.cleaning import CLEAN_SALES_CTE
 
 
@@ -219,6 +220,28 @@ def approx_top_products_by_quantity(sales: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def basket_size_distribution(sales: DataFrame) -> DataFrame:
+    """Invoices per number of distinct products bought, in the month of their earliest line."""
+    baskets = (
+        sales.where(F.col("is_return") == 0)
+        .groupBy("invoice")
+        .agg(F.count_distinct("description").alias("n_products"), F.min(month_start("invoicedate")).alias("month_start"))
+    )
+    return (
+        baskets.groupBy("month_start", "n_products")
+        .agg(F.count(F.lit(1)).alias("n_invoices"))
+        .orderBy(F.asc_nulls_last("month_start"), "n_products")
+    )
+
+
+def price_elasticity_by_product(sales: DataFrame) -> DataFrame:
+    """Units sold per product and price, with the slope of log units on log price (NULL for one price)."""
+    prices = sales.where(F.col("is_return") == 0).groupBy("stockcode", "price").agg(F.sum("quantity").alias("units"))
+    slope = F.regr_slope(F.ln(F.col("units").cast("double")), F.ln(F.col("price").cast("double")))
+    slopes = prices.groupBy("stockcode").agg(F.when(F.count(F.lit(1)) > 1, slope).alias("elasticity"))
+    return prices.join(slopes, "stockcode").orderBy("stockcode", "price")
+
+
 # Reference SQL (DuckDB) --------------------------------------------------------------
 
 PRODUCT_DIMENSION_SQL = f"""WITH {CLEAN_SALES_CTE},
@@ -296,3 +319,19 @@ FROM pairs ORDER BY n_invoices DESC, product_a, product_b LIMIT 100"""
 APPROX_TOP_PRODUCTS_BY_QUANTITY_SQL = f"""WITH {CLEAN_SALES_CTE}
 SELECT description AS product_name, CAST(sum(quantity) AS BIGINT) AS total_quantity
 FROM clean_sales GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""WITH {CLEAN_SALES_CTE},
+baskets AS (
+    SELECT invoice, count(DISTINCT description) AS n_products, min(invoicedate) AS t
+    FROM clean_sales WHERE is_return = 0 GROUP BY invoice
+)
+SELECT CAST(date_trunc('month', t) AS TIMESTAMP) AS month_start, n_products, count(*) AS n_invoices
+FROM baskets GROUP BY 1, 2"""
+
+PRICE_ELASTICITY_BY_PRODUCT_SQL = f"""WITH {CLEAN_SALES_CTE},
+prices AS (
+    SELECT stockcode, price, CAST(sum(quantity) AS BIGINT) AS units FROM clean_sales WHERE is_return = 0 GROUP BY stockcode, price
+)
+SELECT *, CASE WHEN count(*) OVER (PARTITION BY stockcode) > 1
+               THEN regr_slope(ln(CAST(units AS DOUBLE)), ln(CAST(price AS DOUBLE))) OVER (PARTITION BY stockcode) END AS elasticity
+FROM prices"""

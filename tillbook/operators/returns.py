@@ -27,7 +27,7 @@ def _measures(keys: list[str]) -> list[Column]:
     returned = (F.col("is_return") == 1) & keys_present
     return [
         F.sum(F.when(sale, F.col("quantity"))).cast("long").alias("total_sales_qty"),
-        F.coalesce(F.sum(F.when(returned, F.abs(F.col("quantity")))), F.lit(0))
+        F.coalesce(F.sum(F.when(returned, F.abs(F.col("quantity").cast("long")))), F.lit(0))
         .cast("long")
         .alias("total_return_qty"),
         F.count(F.when(sale, 1)).alias("_sale_lines"),
@@ -88,7 +88,7 @@ def return_rate_by_month(known: DataFrame) -> DataFrame:
     sale = F.col("is_return") == 0
     agg = dated.groupBy(month_start("invoicedate").alias("month_start")).agg(
         F.coalesce(F.sum(F.when(sale, F.col("quantity"))), F.lit(0)).cast("long").alias("total_sales_qty"),
-        F.coalesce(F.sum(F.when(~sale, F.abs(F.col("quantity")))), F.lit(0))
+        F.coalesce(F.sum(F.when(~sale, F.abs(F.col("quantity").cast("long")))), F.lit(0))
         .cast("long")
         .alias("total_return_qty"),
     )

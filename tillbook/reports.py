@@ -321,6 +321,14 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_changes(T.sales(spark, data_dir))
 
 
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.basket_size_distribution(T.sales(spark, data_dir))
+
+
+def price_elasticity_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.price_elasticity_by_product(T.sales(spark, data_dir))
+
+
 def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_pair_counts(T.sales(spark, data_dir))
 
@@ -355,6 +363,14 @@ def customer_interpurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame
     return customers.customer_interpurchase_gaps(T.known(spark, data_dir))
 
 
+def repeat_purchase_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_purchase_rate_by_cohort(T.known(spark, data_dir))
+
+
+def customer_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_reactivation(T.known(spark, data_dir))
+
+
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all known-customer lines into a stored country history and return it."""
     path = T.workspace(spark, "country_history")

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.numeric import sum_exact
 from tillbook.functions.time import month_start
-from tillbook.operators.cleaning import exclusion_condition, normalize_lines
+from tillbook.operators.cleaning import exclude_admin_lines, normalize_lines
+from tillbook.plans.stored import read_stored
 from tillbook.schema import EXPORT_SCHEMA, LINE_FEED_SCHEMA, RAW_COLUMNS, SALES_COLUMNS
 from tillbook.sources.exports import PARSED_COLUMNS, REJECT_COLUMNS, annotate_exports
 from tillbook.streaming.sinks import overwrite_partitions, write_epoch
@@ -48,7 +49,7 @@ def clean_line_stream(lines: DataFrame, terms: DataFrame) -> DataFrame:
     arrive far apart are still dropped.
     """
     deduped = lines.select(*RAW_COLUMNS).dropDuplicates(RAW_COLUMNS)
-    return normalize_lines(deduped).where(exclusion_condition(terms)).select(*SALES_COLUMNS)
+    return exclude_admin_lines(normalize_lines(deduped), terms).select(*SALES_COLUMNS)
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -94,16 +95,12 @@ def _bucket() -> F.Column:
 def _merge_customer_invoices(batch: DataFrame, invoices_path: str, totals_path: str) -> None:
     """Upsert invoice-level totals, then recompute the customer totals of touched buckets."""
     spark = batch.sparkSession
-    batch = batch.withColumn("_bucket", _bucket())
+    # Computed once: every use below would run the stateful plan again.
+    batch = batch.withColumn("_bucket", _bucket()).checkpoint(eager=True)
     touched = batch.select("_bucket").distinct()
-    try:
-        current = spark.read.schema(batch.schema).parquet(invoices_path)
-        current = current.join(F.broadcast(touched), "_bucket", "left_semi")
-        keys = [current["customerid"].eqNullSafe(batch["customerid"]), current["invoice"].eqNullSafe(batch["invoice"])]
-        kept = current.join(batch, keys, "left_anti")
-        merged = kept.unionByName(batch)
-    except Exception:  # first epoch: nothing stored yet
-        merged = batch
+    current = read_stored(spark, invoices_path, batch.schema).join(F.broadcast(touched), "_bucket", "left_semi")
+    keys = [current["customerid"].eqNullSafe(batch["customerid"]), current["invoice"].eqNullSafe(batch["invoice"])]
+    merged = current.join(batch, keys, "left_anti").unionByName(batch)
     # Cut lineage before overwriting the partitions this plan reads.
     merged = merged.checkpoint(eager=True)
     overwrite_partitions(merged, invoices_path, "_bucket")
