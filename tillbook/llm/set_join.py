@@ -34,7 +34,7 @@ from tillbook.plans.tables import table_path, workspace
 
 SHINGLE_WORDS = 5
 SKETCH_LONGS = 8
-SIGNATURES_PER_BUCKET = 1_500_000
+SIGNATURES_PER_BUCKET = 1_000_000
 # Documents whose hash falls into one of this many classes show which shingles are frequent.
 FREQUENT_PART = 16
 FREQUENT_MIN = 4
@@ -173,7 +173,7 @@ def _packed_signatures(frequent: np.ndarray, buckets: int) -> Callable:
                     found.append(signatures(members, rare, b))
                     owners.append(owner)
                     size += len(found[-1])
-            if size > 2_000_000:
+            if size > 600_000:
                 yield from pack(found, owners)
                 found, owners, size = [], [], 0
         if found:
