@@ -45,13 +45,13 @@ def _repeated_lines(text: Column) -> Column:
     return F.size(lines) - F.size(F.array_distinct(lines))
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words(hashes: Column) -> Column:
     """Words inside five-word windows that occur at least twice."""
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(starts, lambda i: F.xxhash64(*(words[i + k] for k in range(REPEAT_WINDOW))))
+    starts = F.sequence(F.lit(0), F.size(hashes) - REPEAT_WINDOW)
+    windows = F.transform(starts, lambda i: F.xxhash64(*(hashes[i + k] for k in range(REPEAT_WINDOW))))
 
-    def covered(hashes: Column) -> Column:
-        ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    def covered(found: Column) -> Column:
+        ordered = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def positions(rows: Column) -> Column:
             twice = F.filter(
@@ -62,27 +62,28 @@ def _repeated_words(words: Column) -> Column:
             return F.size(F.array_distinct(F.flatten(reach)))
 
         # A one-element array binds a value, so that it is computed once for all uses.
-        found = F.transform(F.array(ordered), positions)[0]
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(found)
+        count = F.transform(F.array(ordered), positions)[0]
+        return F.when(F.size(F.array_distinct(found)) == F.size(found), F.lit(0)).otherwise(count)
 
-    return F.when(F.size(words) <= REPEAT_WINDOW, F.lit(0)).otherwise(F.transform(F.array(windows), covered)[0])
-
-
-def _ngrams(words: Column) -> Column:
-    """Buckets of all words and word pairs."""
-    single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    double = F.transform(
-        words, lambda w, i: F.pmod(F.xxhash64(w, F.coalesce(F.get(words, i + 1), F.lit("")), F.lit(2)), F.lit(BUCKETS)).cast("int")
-    )
-    return F.concat(single, double)
+    return F.when(F.size(hashes) <= REPEAT_WINDOW, F.lit(0)).otherwise(F.transform(F.array(windows), covered)[0])
 
 
 def _split(documents: DataFrame) -> DataFrame:
-    """Number the rows and split each text once; the generator keeps the split from being repeated."""
+    """Number the rows and hash each text's words once; the generator keeps that from being repeated."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    hashes = F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))
+    return rows.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.explode_outer(F.array(hashes)).alias("word")
+    ).withColumn("following", F.slice("word", 2, F.greatest(F.size("word") - 1, F.lit(0))))
+
+
+def _ngrams(split: DataFrame, *columns: str) -> DataFrame:
+    """A row per word with the buckets of the word and of the pair that it starts."""
+    rows = split.select(*columns, F.explode_outer(F.arrays_zip("word", "following")).alias("pair"))
+    pair = F.xxhash64("pair.word", F.coalesce("pair.following", F.lit(0)))
     return rows.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.explode_outer(F.array(_words(F.col("text")))).alias("words")
+        *columns, F.pmod("pair.word", F.lit(BUCKETS)).alias("single"), F.when(F.col("pair").isNotNull(), F.pmod(pair, F.lit(BUCKETS))).alias("double")
     )
 
 
@@ -98,8 +99,8 @@ def ngram_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     chosen = trusted.where(_fitting()).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
     marked = _split(documents).join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    grams = marked.select("trusted", F.explode(_ngrams(F.col("words"))).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t"))
+    grams = _ngrams(marked, "trusted").select("trusted", F.explode(F.array("single", "double")).alias("bucket"))
+    counts = grams.where("bucket is not null").groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t"))
     totals = counts.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
 
     def share(count: str, total: str) -> Column:
@@ -123,24 +124,26 @@ def judged_documents(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     ngram_ratios(documents, trusted).write.parquet(f"{folder}/ratios")
     ratios = spark.read.parquet(f"{folder}/ratios")
 
-    text, words = F.col("text"), F.col("words")
+    text, hashes = F.col("text"), F.col("word")
     counted = _split(documents).select(
         "row",
         "doc_id",
-        F.size(words).cast("long").alias("n_words"),
+        F.size(hashes).cast("long").alias("n_words"),
         _without(text, _BLANKS).cast("long").alias("word_chars"),
         (F.length(text) - _without(text, _SYMBOLS)).cast("long").alias("n_symbols"),
         _repeated_lines(text).cast("long").alias("n_dup_lines"),
-        _repeated_words(words).cast("long").alias("n_repeat_words"),
-        _ngrams(words).alias("buckets"),
+        _repeated_words(hashes).cast("long").alias("n_repeat_words"),
+        "word",
+        "following",
     )
     own = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     # One row per bucket at most.
     scored = (
-        counted.select("row", *own, F.explode_outer("buckets").alias("bucket"))
-        .join(F.broadcast(ratios), "bucket", "left")
+        _ngrams(counted, "row", *own)
+        .join(F.broadcast(ratios.toDF("single", "single_ratio")), "single", "left")
+        .join(F.broadcast(ratios.toDF("double", "double_ratio")), "double", "left")
         .groupBy("row")
-        .agg(*(F.first(c).alias(c) for c in own), F.sum("ratio").alias("total"))
+        .agg(*(F.first(c).alias(c) for c in own), F.sum(F.col("single_ratio") + F.col("double_ratio")).alias("total"))
     )
     score = F.floor(F.col("total") / (2 * F.col("n_words"))).cast("long")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
