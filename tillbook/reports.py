@@ -3,7 +3,7 @@
 ``data_dir`` is a folder holding ``invoice_lines.parquet``,
 ``invoice_exports.parquet`` and ``invoice_batches.parquet``.  Every report
 starts from those tables and cleans them itself, so it can run on its own;
-``tillbook.plans.refresh.reports_refresh`` builds the clean tables once and
+``tillbook.plans.refresh.refresh_reports`` builds the clean tables once and
 stores every report in one run instead.
 """
 
