@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
-from tillbook.llm.words import hashed_words, kept_by_worker, mix, shingles, text_blocks
+from tillbook.llm.words import hashed_words, kept_by_worker, mix, send_small_batches, shingles, text_blocks
 from tillbook.plans.tables import table_path, workspace
 
 SHINGLE_WORDS = 5
@@ -267,6 +267,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     folder = workspace(spark, "set_join")
+    send_small_batches(spark)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     docs.mapInArrow(_classes, _CLASS_SCHEMA).write.parquet(f"{folder}/documents")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.encoding import encoder
 from tillbook.llm.files import make_folder, read_whole, write_whole
-from tillbook.llm.words import mix, text_blocks
+from tillbook.llm.words import mix, send_small_batches, text_blocks
 from tillbook.plans.tables import table_path, workspace
 
 END_ID = 0
@@ -146,6 +146,7 @@ def write_store(documents: DataFrame, path: str, tokenizer_file: str, key: str =
     """
     spark = documents.sparkSession
     make_folder(path)
+    send_small_batches(spark)
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col("text").cast("string").alias("text"))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(shards, "key").sortWithinPartitions("key", F.xxhash64("text"))

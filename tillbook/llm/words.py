@@ -11,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -21,6 +21,9 @@ BLOCK_BYTES = 1 << 20
 
 _kept: dict[Hashable, Any] = {}
 
+# Rows sent to a Python worker at once; texts and shingle sets take several kilobytes each.
+BATCH_ROWS = 1000
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SHINGLE = np.cumprod(np.full(16, 0xD1342543DE82EF95, np.uint64))
@@ -40,6 +43,17 @@ def kept_by_worker(name: Hashable, build: Callable[[], Any]) -> Any:
     return _kept[name]
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have the session send at most ``BATCH_ROWS`` rows at once to Python workers.
+
+    With the usual batches of 10,000 rows, long texts fill hundreds of megabytes on both sides.
+    A lower setting stays as it is.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def word_count(text: Column | str) -> Column:
     """Number of words of a text as long; NULL has none."""
     c = F.col(text) if isinstance(text, str) else text
