@@ -55,7 +55,7 @@ class _Templates(dict):
     """Code of each word's template; codes of placeholders are small numbers."""
 
     _SLOTS = {NUMBER: 1, NAME: 2, UNIT: 3}
-    LIMIT = 1_000_000
+    LIMIT = 250_000
 
     def __missing__(self, word: str) -> int:
         if len(self) > self.LIMIT:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tillbook.llm.words import kept_by_worker
 
 # The chunk table starts afresh beyond this many entries, which bounds a worker's memory.
-MAX_CHUNKS = 1_500_000
+MAX_CHUNKS = 1_000_000
 
 _SPACE = r"[^\S\x1c-\x1f]"
 _OTHER = r"[\S\x1c-\x1f]"
