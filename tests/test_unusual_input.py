@@ -1,8 +1,11 @@
 """Values at the edge of their types, damaged stored tables and customers or products without recent sales."""
 
+from statistics import mean, stdev
+
 import pytest
 from pyspark.sql import functions as F
 
+from tillbook.models.anomalies import invoice_anomaly_flags
 from tillbook.models.churn import current_behaviour
 from tillbook.models.forecast import product_demand_forecast
 from tillbook.operators.returns import return_rate_by_country
@@ -60,3 +63,15 @@ def test_customer_without_dated_purchase_has_behaviour(spark):
     sales = _sales(spark, [(1, "1", "a", 0, 5, 0), (2, "2", "a", 40, 5, 0), (3, "C3", "a", 1, -1, 1), (4, "4", "a", None, 5, 0)])
     found = {r.customerid: (r.recency_days, r.orders) for r in current_behaviour(sales).collect()}
     assert found == {1: (0, 1), 2: (40, 1), 3: (40, 0), 4: (40, 0)}
+
+
+def test_one_large_invoice_among_eight_is_flagged(spark):
+    values = [10, 11, 12, 10, 11, 12, 11, 500]
+    rows = [(f"i{i}", 1, "France", float(v), 1, 0) for i, v in enumerate(values)]
+    sales = spark.createDataFrame(
+        rows, "invoice string, customerid long, country string, totalamount double, quantity int, is_return int"
+    )
+    found = invoice_anomaly_flags(sales).where("value_vs_customer").collect()
+    assert [r.invoice for r in found] == ["i7"]
+    others = [10, 11, 12, 10, 11, 12, 11]
+    assert abs(found[0].z_value_customer / ((500 - mean(others)) / stdev(others)) - 1) < 1e-6

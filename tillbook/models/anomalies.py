@@ -2,8 +2,8 @@
 
 Norms are means and standard deviations (exact, mergeable aggregates) per
 customer and per country over invoice-level rows; an invoice is flagged when
-a measure lies more than ``z_limit`` deviations from a norm built on at least
-``min_invoices`` invoices.
+a measure lies more than ``z_limit`` deviations from the norm of the other
+invoices, if there are at least ``min_invoices`` others.
 """
 
 from __future__ import annotations
@@ -36,8 +36,16 @@ def _norms(inv: DataFrame, key: str, measures: list[str], prefix: str) -> DataFr
 
 
 def _z(m: str, prefix: str) -> Column:
-    sd = F.col(f"{prefix}_{m}_sd")
-    return F.when(sd > 0, (F.col(m) - F.col(f"{prefix}_{m}_mean")) / sd)
+    """Deviations from the norm of the other invoices; NULL if those are all equal.
+
+    An invoice in its own norm would hide itself: among ten, no score could exceed 2.85.
+    """
+    n, sd = F.col(f"{prefix}_n"), F.col(f"{prefix}_{m}_sd")
+    off = F.col(m) - F.col(f"{prefix}_{m}_mean")
+    squares = (n - 1) * sd * sd
+    others = squares - off * off * n / (n - 1)
+    # A remainder this small is rounding error.
+    return F.when((n > 2) & (others > squares * 1e-12), off * n / (n - 1) / F.sqrt(others / (n - 2)))
 
 
 def invoice_anomaly_flags(sales: DataFrame, z_limit: float = 3.0, min_invoices: int = 5) -> DataFrame:
@@ -49,7 +57,7 @@ def invoice_anomaly_flags(sales: DataFrame, z_limit: float = 3.0, min_invoices:
     joined = inv.join(by_customer, "customerid", "left").join(by_country, "country_name", "left")
 
     def flag(m: str, prefix: str) -> Column:
-        enough = F.col(f"{prefix}_n") >= min_invoices
+        enough = F.col(f"{prefix}_n") > min_invoices
         return F.coalesce(enough & (F.abs(_z(m, prefix)) > z_limit), F.lit(False))
 
     flags = {
