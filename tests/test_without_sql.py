@@ -85,6 +85,12 @@ def test_rfm_scores_approx_close_to_exact(spark, folder):
     for c in ["r_score", "f_score", "m_score"]:
         assert approx[c].between(1, 5).all()
         assert (approx[c] - exact.loc[approx.index, c]).abs().max() <= 1
+        # The score that most customers with the same value have, unless two are about as frequent.
+        metric = {"r_score": "recency", "f_score": "frequency", "m_score": "monetary"}[c]
+        shares = exact.groupby([metric, c]).size().unstack(fill_value=0)
+        given = approx.join(exact[metric]).groupby(metric)[c].first()
+        missed = shares.max(axis=1) - [shares.loc[v].get(given[v], 0) for v in shares.index]
+        assert missed.max() <= max(1, 0.02 * len(exact))
     # Equal metric values always get equal approximate scores.
     joined = approx.join(exact[["recency", "frequency", "monetary"]])
     for metric, score in [("frequency", "f_score"), ("monetary", "m_score")]:
