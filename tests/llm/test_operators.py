@@ -25,6 +25,7 @@ from tillbook.llm import (
     warc,
 )
 from tillbook.llm.encoding import ChunkEncoder
+from tillbook.llm.words import hashed_sample
 from tillbook.plans.tables import workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -325,3 +326,12 @@ def test_pipeline_stages_keep_their_columns(spark, data_root, tmp_path):
         if number < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == columns
     assert counts[1] > 0.95 * counts[0] and counts[2] < counts[1] and counts[3] < counts[2] and counts[5] > 0
+
+
+def test_samples_are_bounded_and_skip_copies(spark):
+    table = spark.range(5000).selectExpr("cast(case when id % 3 = 0 then -1 else id end as string) as text", "id")
+    sample = [r.text for r in hashed_sample(table, 200, 5000, "text").collect()]
+    assert len(sample) == len(set(sample)) == 200
+    assert sample == [r.text for r in hashed_sample(table.repartition(7), 200, 5000, "text").collect()]
+    assert hashed_sample(table, 10_000, 5000, "text").count() == table.select("text").distinct().count()
+    assert hashed_sample(table.limit(0), 10, 0, "text").count() == 0

@@ -11,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -54,6 +54,18 @@ def send_small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, BATCH_ROWS)
 
 
+def hashed_sample(rows: DataFrame, size: int, total: int, *key: str) -> DataFrame:
+    """Up to ``size`` rows, those whose ``key`` columns have the smallest hashes; copies of a key count once.
+
+    ``total`` is the number of rows.  Only a range of hashes that about twice ``size`` rows fall into
+    is sorted, so the task that picks them receives no more from a larger table.
+    """
+    share = min(1.0, 2 * size / max(total, 1))
+    highest = min(int((2 * share - 1) * 2**63), 2**63 - 1)
+    near = rows.withColumn("sample_hash", F.xxhash64(*key)).where(F.col("sample_hash") <= F.lit(highest))
+    return near.dropDuplicates(["sample_hash"]).orderBy("sample_hash").limit(size).drop("sample_hash")
+
+
 def word_count(text: Column | str) -> Column:
     """Number of words of a text as long; NULL has none."""
     c = F.col(text) if isinstance(text, str) else text
