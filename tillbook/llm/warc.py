@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.files import make_folder, read_whole, write_whole
-from tillbook.llm.words import text_blocks
+from tillbook.llm.words import hashed_sample, text_blocks
 from tillbook.plans.tables import table_path, workspace
 
 # Payloads from this size on are stored once.
 MIN_REVISIT_BYTES = 1000
-# The dictionary is built from this many records, those with the smallest id hashes.
+# The dictionary is built from this many different payloads, those with the smallest hashes.
 DICTIONARY_SAMPLE = 1000
 DICTIONARY_BYTES = 64 << 10
 SPREAD = 16
@@ -99,7 +99,8 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None) -> Data
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    sample = rows.orderBy(F.xxhash64("page_id"), "digest").limit(DICTIONARY_SAMPLE).select(F.substring("payload", 1, 20_000).alias("p"))
+    heads = rows.select("digest", F.substring("payload", 1, 20_000).alias("p"))
+    sample = hashed_sample(heads, DICTIONARY_SAMPLE, pages.count(), "digest")
     dictionary = build_dictionary([bytes(r.p) for r in sample.toLocalIterator() if len(r.p)])
 
     long = F.octet_length("payload") >= MIN_REVISIT_BYTES
