@@ -301,20 +301,42 @@ def test_archives_read_back(spark):
     assert warc.archived_pages(warc.write_archives(table.limit(0), empty), empty).count() == 0
 
 
-def test_repeated_passages_match_all_windows(documents, nothing):
-    words = {i: WORD.findall(t or "") for i, t in enumerate(_texts())}
+def _repeated_words(texts):
+    """Words of each text in runs of 50 that another text holds too, by comparing all runs."""
+    words = {i: WORD.findall(t or "") for i, t in enumerate(texts)}
     owners = collections.defaultdict(set)
     for i, w in words.items():
         for j in range(len(w) - 49):
             owners[tuple(w[j : j + 50])].add(i)
     expected = {i: {j + k for j in range(len(w) - 49) if len(owners[tuple(w[j : j + 50])]) > 1 for k in range(50)} for i, w in words.items()}
+    return {i: e for i, e in expected.items() if e}
+
+
+def _found_words(documents):
     found = collections.defaultdict(set)
     for r in repeated_passages.repeated_passages(documents).collect():
         found[r.doc_id] |= set(range(r.first_word, r.first_word + r.n_words))
-    assert dict(found) == {i: e for i, e in expected.items() if e}
+    return dict(found)
+
+
+def test_repeated_passages_match_all_windows(documents, nothing):
+    assert _found_words(documents) == _repeated_words(_texts())
     assert repeated_passages.repeated_passages(nothing).count() == 0
 
 
+def test_passages_that_end_like_many_documents(spark):
+    # Made up for the test: pairs share 20 words before an end that all documents have.
+    rng = random.Random(7)
+    ending = _prose(rng, 35)
+    texts = [f"{_prose(rng, 60)} {ending} {_prose(rng, 60)}" for _ in range(100)]
+    for _ in range(20):
+        passage = f"{_prose(rng, 20)} {ending}"
+        texts += [f"{_prose(rng, 60)} {passage} {_prose(rng, 60)}" for _ in range(2)]
+    expected = _repeated_words(texts)
+    assert len(expected) == 40
+    assert _found_words(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == expected
+
+
 def test_pipeline_stages_keep_their_columns(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))

@@ -1,12 +1,15 @@
 """Find passages that repeat across documents, with a sparse suffix array.
 
 Suffixes start only at minimisers: positions whose hash of eight words is the smallest among
-neighbouring ones.  Equal passages of 50 words have the same minimisers, and at least one of them.
-All suffixes are sorted by their words; similar ones become neighbours, which are compared
-word by word and extended to the left and to the right.
-
-Spark sorts the suffixes by range on their whole content, document and position, so a passage that
-very many documents share spreads over many tasks.
+neighbouring ones.  Every run of 50 words belongs to the first of its smallest hashes, so equal runs
+belong to equal minimisers at the same distance.  All suffixes are sorted by their words.  Those that
+start with the same eight words become neighbours, and the hashes of all runs around them tell which
+runs another document holds as well.
+
+Spark sorts the suffixes by range on their content, document and position, so a passage that very
+many documents share spreads over many tasks.  Each task settles the runs that it sees in two
+documents and passes on the others, with one row for each settled run, if suffixes with the same
+eight words can be in other tasks too.
 """
 
 from __future__ import annotations
@@ -24,12 +27,11 @@ from tillbook.plans.tables import table_path, workspace
 MIN_WORDS = 50
 KEY_WORDS = 8
 REACH = MIN_WORDS - KEY_WORDS
-# Neighbours of other documents that each suffix is compared with, on either side.
-NEIGHBOURS = 4
-# Rows compared at once, and how many of them are seen again with the next ones.
-_CHUNK, _OVERLAP = 100_000, 64
-_SUFFIX = "suffix binary, before binary, doc_id long, place long, left_words long"
-_FOUND = f"first_word long, n_words long, {_SUFFIX}"
+# Rows compared at once.
+_CHUNK = 30_000
+_SUFFIX = "suffix binary, before binary, doc_id long, place long, nearest long, farthest long"
+_FOUND = "doc_id long, first_word long, n_words long, run long, other_id long"
+_FACTORS = mix(np.arange(1, 2 * REACH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _running(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -42,34 +44,49 @@ def _running(values: np.ndarray, size: int, pick) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Selected positions and the hashes of the ``KEY_WORDS`` words that start there."""
+def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Selected positions, the hashes of the ``KEY_WORDS`` words that start there, and their runs.
+
+    The runs of ``MIN_WORDS`` words that belong to a position start between the last two numbers of
+    words before it.
+    """
     count = len(words) - KEY_WORDS + 1
     if count <= REACH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        none = np.empty(0, np.int64)
+        return none, np.empty(0, np.uint64), none, none
     keys = np.zeros(count, np.uint64)
     for i in range(KEY_WORDS):
         keys = keys * np.uint64(0xD1342543DE82EF95) + words[i : i + count]
     keys = mix(keys)
     lowest = _running(keys, REACH + 1, np.minimum)
     edge = np.zeros(REACH, np.uint64)
-    chosen = np.flatnonzero(_running(np.concatenate([edge, lowest, edge]), REACH + 1, np.maximum) == keys)
-    return chosen, keys[chosen]
+    lowest = np.concatenate([edge, lowest, edge])
+    chosen = np.flatnonzero(_running(lowest, REACH + 1, np.maximum) == keys)
+    own = lowest[(chosen + REACH)[:, None] - np.arange(REACH + 1)] == keys[chosen][:, None]
+    nearest, farthest = own.argmax(1), REACH - own[:, ::-1].argmax(1)
+    # Of equal hashes in a run, the first one has it.
+    equal = np.flatnonzero(keys[chosen[1:]] == keys[chosen[:-1]]) + 1
+    farthest[equal] = np.minimum(farthest[equal], chosen[equal] - chosen[equal - 1] - 1)
+    return chosen, keys[chosen], nearest, farthest
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch):
             words, bounds = hashed_words(block["text"], fold_case=False)
-            at, keys = minimisers(words)
+            at, keys, nearest, farthest = minimisers(words)
             document = np.searchsorted(bounds, at, side="right") - 1
-            inside = at + KEY_WORDS <= bounds[document + 1]
-            inside &= bounds[document + 1] - bounds[document] >= MIN_WORDS
-            at, keys, document = at[inside], keys[inside], document[inside]
+            nearest = np.maximum(nearest, MIN_WORDS - (bounds[document + 1] - at))
+            farthest = np.minimum(farthest, at - bounds[document])
+            inside = nearest <= farthest
+            at, keys, document, nearest, farthest = (x[inside] for x in (at, keys, document, nearest, farthest))
             short = np.concatenate([np.zeros(REACH, ">u2"), (words >> np.uint64(48)).astype(">u2"), np.zeros(REACH, ">u2")])
             around = np.arange(REACH)
             after = short[(at + REACH + KEY_WORDS)[:, None] + around]
             before = short[(at + REACH - 1)[:, None] - around]
+            # Words outside of all runs would only take space.
+            after[around >= REACH - nearest[:, None]] = 0
+            before[around >= farthest[:, None]] = 0
             suffix = np.concatenate([keys.astype(">u8")[:, None].view(">u2"), after], axis=1)
 
             def packed(rows: np.ndarray) -> pa.Array:
@@ -82,9 +99,10 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     packed(before),
                     block["doc_id"].take(pa.array(document)),
                     pa.array(at - bounds[document]),
-                    pa.array(bounds[document + 1] - at),
+                    pa.array(nearest),
+                    pa.array(farthest),
                 ],
-                names=["suffix", "before", "doc_id", "place", "left_words"],
+                names=["suffix", "before", "doc_id", "place", "nearest", "farthest"],
             )
 
 
@@ -92,73 +110,87 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), ">u2").reshape(-1, width)
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of leading equal entries of each row."""
-    differ = np.concatenate([a != b, np.ones((len(a), 1), bool)], axis=1)
-    return differ.argmax(1)
-
-
-def _matches(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows that share a long passage with a neighbour, with its words to the left and in total."""
-    suffix, before = _matrix(rows["suffix"], 4 + REACH), _matrix(rows["before"], REACH)
-    doc = rows["doc_id"].to_numpy(zero_copy_only=False)
-    place, rest = rows["place"].to_numpy(), rows["left_words"].to_numpy()
-    run_starts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-    following = np.append(run_starts, len(doc))[np.searchsorted(run_starts, np.arange(len(doc)), side="right")]
-    found = [], [], []
-    for step in range(NEIGHBOURS):
-        a, b = np.arange(len(doc)), following + step
-        near = b < len(doc)
-        a, b = a[near], b[near]
-        near = (suffix[a, :4] == suffix[b, :4]).all(1) & (doc[a] != doc[b])
-        a, b = a[near], b[near]
-        right = KEY_WORDS + _common(suffix[a, 4:], suffix[b, 4:])
-        left = np.minimum(_common(before[a], before[b]), np.minimum(place[a], place[b]))
-        total = left + np.minimum(right, np.minimum(rest[a], rest[b]))
-        long = total >= MIN_WORDS
-        for row in (a, b):
-            for values, new in zip(found, (row[long], left[long], total[long])):
-                values.append(new)
-    return tuple(np.concatenate(v) for v in found)
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages of sorted suffixes, and the outermost suffixes for comparison with the next range."""
-
-    def compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        row, left, total = _matches(rows)
-        first = rows["place"].to_numpy()[row] - left
-        spans = pa.table({"doc_id": rows["doc_id"].take(pa.array(row)), "first_word": first, "n_words": total}).group_by(
-            ["doc_id", "first_word"]
-        ).aggregate([("n_words", "max")])
-        empty = pa.nulls(len(spans), pa.binary())
-        numbers = pa.nulls(len(spans), pa.int64())
-        table = pa.table(
-            [spans["first_word"], spans["n_words_max"], empty, empty, spans["doc_id"], numbers, numbers], names
-        )
-        yield from table.combine_chunks().to_batches()
-
-    names = ["first_word", "n_words", "suffix", "before", "doc_id", "place", "left_words"]
-    waiting, size, edges = [], 0, []
+def _run_hashes(suffix: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Hashes of the runs around each suffix, a column per number of words before it."""
+    sums = np.zeros((2, len(suffix), REACH + 1), np.uint64)
+    np.cumsum(before * _FACTORS[:REACH], axis=1, out=sums[0, :, 1:])
+    np.cumsum(suffix[:, 4:] * _FACTORS[REACH:], axis=1, out=sums[1, :, 1:])
+    keys = np.ascontiguousarray(suffix[:, :4]).view(">u8").astype(np.uint64)
+    return mix(mix(keys + np.arange(REACH + 1, dtype=np.uint64)) + sums[0] + sums[1, :, ::-1])
+
+
+def _groups(values: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each stretch of equal values starts, and its lowest and highest document."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return starts, np.minimum.reduceat(doc, starts), np.maximum.reduceat(doc, starts)
+
+
+def _compared(rows: pa.Table, keys: np.ndarray, parted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Passages that two documents of ``rows`` share.
+
+    For ``parted`` rows, whose key can be in other tasks or chunks too, also the runs seen in one
+    document, and each run seen in several once, without a place.
+    """
+    doc = rows["doc_id"].to_numpy()
+    starts, lowest, highest = _groups(keys, doc)
+    needed = np.flatnonzero(parted | np.repeat(lowest < highest, np.diff(np.append(starts, len(keys)))))
+    if not len(needed):
+        return
+    rows, doc, parted = rows.take(pa.array(needed)), doc[needed], parted[needed]
+    place, nearest, farthest = (rows[n].to_numpy()[:, None] for n in ("place", "nearest", "farthest"))
+    distance = np.arange(REACH + 1)
+    row, distance = np.nonzero((distance >= nearest) & (distance <= farthest))
+    runs = _run_hashes(_matrix(rows["suffix"], 4 + REACH), _matrix(rows["before"], REACH))[row, distance]
+    order = np.argsort(runs)
+    starts, lowest, highest = _groups(runs[order], doc[row[order]])
+    shared = np.empty(len(runs), bool)
+    shared[order] = np.repeat(lowest < highest, np.diff(np.append(starts, len(runs))))
+
+    def batch(doc_id: np.ndarray, *others: np.ndarray | None) -> pa.RecordBatch:
+        columns = [pa.nulls(len(doc_id), pa.int64()) if x is None else pa.array(x.astype(np.int64)) for x in others]
+        return pa.RecordBatch.from_arrays([pa.array(doc_id), *columns], names=["doc_id", "first_word", "n_words", "run", "other_id"])
+
+    # All runs of a row hold its key, so together they are one passage.
+    found, far = row[shared], distance[shared]
+    if len(found):
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        last = np.append(first[1:], len(found)) - 1
+        yield batch(doc[found[first]], place[found[first], 0] - far[last], MIN_WORDS + far[last] - far[first], None, None)
+    alone = parted[row] & ~shared
+    owner = doc[row[alone]]
+    yield batch(owner, place[row[alone], 0] - distance[alone], np.full(len(owner), MIN_WORDS), runs[alone].view(np.int64), owner)
+    settled = np.flatnonzero((lowest < highest) & parted[row[order[starts]]])
+    yield batch(lowest[settled], None, None, runs[order[starts[settled]]].view(np.int64), highest[settled])
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare sorted suffixes with the same key; the first and the last key can be in other ranges too."""
+    waiting, size, parted = [], 0, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        if not edges:
-            edges.append(batch.slice(0, 2 * NEIGHBOURS))
         waiting.append(batch)
         size += batch.num_rows
+        if parted is None:
+            parted = _keys(pa.Table.from_batches([batch.slice(0, 1)]))[0]
         if size >= _CHUNK:
             rows = pa.Table.from_batches(waiting)
-            yield from compared(rows)
-            waiting = rows.slice(len(rows) - _OVERLAP).combine_chunks().to_batches()
-            size = _OVERLAP
-    if waiting:
+            keys = _keys(rows)
+            complete = int(np.searchsorted(keys, keys[-1]))
+            if not complete:
+                parted, complete = keys[-1], len(keys)
+            yield from _compared(rows.slice(0, complete), keys[:complete], keys[:complete] == parted)
+            waiting = rows.slice(complete).combine_chunks().to_batches()
+            size = len(rows) - complete
+    if size:
         rows = pa.Table.from_batches(waiting)
-        yield from compared(rows)
-        edges += rows.slice(max(0, len(rows) - 2 * NEIGHBOURS)).combine_chunks().to_batches()
-        for edge in edges:
-            none = pa.nulls(edge.num_rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, *(edge[n] for n in names[2:])], names=names)
+        keys = _keys(rows)
+        yield from _compared(rows, keys, (keys == parted) | (keys == keys[-1]))
+
+
+def _keys(rows: pa.Table) -> np.ndarray:
+    data = b"".join(x[:8] for x in rows["suffix"].to_pylist())
+    return np.frombuffer(data, ">u8").astype(np.uint64)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -167,20 +199,22 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     Takes ``doc_id`` and ``text``; returns ``doc_id, first_word, n_words`` per passage, overlapping
     ones joined, words counted from 0.  Documents that repeat nothing have no row.  NULL, empty and
     shorter texts never repeat.  Rows with the same id count as one document, and rows without an
-    id are left out.  Words in the extension are compared by 16-bit hashes, so one edge in 65,000
+    id are left out.  Words around a minimiser are compared by 16-bit hashes, so one edge in 65,000
     reaches a word too far.
     """
     spark = documents.sparkSession
     folder = workspace(spark, "repeated_passages")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    order = ["suffix", "before", "doc_id", "place"]
+    order = ["suffix", "doc_id", "place"]
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     suffixes = rows.where("doc_id is not null").mapInArrow(_suffixes, _SUFFIX)
-    suffixes.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND).write.parquet(folder)
+    suffixes.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(_passages, _FOUND).write.parquet(folder)
     found = spark.read.schema(_FOUND).parquet(folder)
-    # A few rows per range.
-    edges = found.where("suffix is not null").select(*order, "left_words").coalesce(1).sortWithinPartitions(*order)
-    spans = found.where("suffix is null").union(edges.mapInArrow(_neighbours, _FOUND).where("suffix is null"))
+    # A task passes on a run with places in one document only, so a common run has a few rows per task.
+    same = Window.partitionBy("run")
+    parted = found.where("run is not null").withColumn("shared", F.min("doc_id").over(same) < F.max("other_id").over(same))
+    names = ["doc_id", "first_word", "n_words"]
+    spans = found.where("run is null").select(*names).union(parted.where("shared and first_word is not null").select(*names))
 
     end = F.col("first_word") + F.col("n_words")
     by_place = Window.partitionBy("doc_id").orderBy("first_word", "n_words")
