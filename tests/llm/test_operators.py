@@ -337,6 +337,19 @@ def test_passages_that_end_like_many_documents(spark):
     assert _found_words(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == expected
 
 
+def test_passages_that_one_document_repeats(spark):
+    # Made up for the test: each pair shares a passage that one of both repeats.
+    rng = random.Random(8)
+    texts = []
+    for _ in range(20):
+        passage = _prose(rng, 60)
+        texts.append(f"{_prose(rng, 60)} {passage} {_prose(rng, 60)}")
+        texts.append(" ".join(f"{passage} {_prose(rng, 60)}" for _ in range(12)))
+    expected = _repeated_words(texts)
+    assert sum(map(len, expected.values())) >= 20 * 13 * 60
+    assert _found_words(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == expected
+
+
 def test_pipeline_stages_keep_their_columns(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
