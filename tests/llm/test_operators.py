@@ -209,22 +209,26 @@ def test_benchmark_questions_are_found_with_other_values(spark, documents, nothi
 def test_mixture_takes_each_source_to_its_target(documents, nothing):
     rows = mixture.mixture_plan(documents.drop("mix_size")).collect()
     assert len(rows) == len(_texts())
-    sizes, taken, targets = collections.Counter(), collections.Counter(), {}
+    sizes, taken, targets, largest = collections.Counter(), collections.Counter(), {}, collections.Counter()
     for r in rows:
         assert r["mix_size"] == len(WORD.findall(r.text or ""))
         assert r["mix_taken"] <= 3 * r["mix_size"]
         assert sum(c.words for c in r["mix_copies"]) == r["mix_taken"]
+        assert {c.words for c in r["mix_copies"]} <= {r["mix_size"]}
+        largest[r.source] = max(largest[r.source], r["mix_size"])
         sizes[r.source] += r["mix_size"]
         taken[r.source] += r["mix_taken"]
         targets[r.source] = r["mix_target"]
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= 1 and target <= 3 * sizes[source]
+        assert abs(taken[source] - target) <= largest[source] / 2 + 1 and target <= 3 * sizes[source]
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     again = mixture.mixture_plan(documents.drop("mix_size").repartition(5)).collect()
     assert {r.doc_id: r["mix_copies"] for r in rows} == {r.doc_id: r["mix_copies"] for r in again}
     mixed = mixture.mixed_documents(documents)
     assert mixed.columns == documents.columns
-    assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(taken.values())
+    copies = collections.Counter(r.text for r in mixed.collect())
+    assert set(copies) <= set(_texts())
+    assert sum(len(WORD.findall(text)) * n for text, n in copies.items()) == sum(taken.values())
     assert mixture.mixed_documents(nothing).count() == 0
 
 

@@ -4,8 +4,9 @@ The schedule has a fixed number of slots.  Slot ``i`` stands at the fractional p
 ``i`` times the golden ratio, and the source whose share of the target weights covers that
 point gets the slot, so any stretch of slots holds each source close to its share.  The
 documents of a source are shuffled by hash into one stream of words, repeated as often as
-its target needs, and cut into as many equal blocks as the source has slots; the n-th slot
-of a source takes its n-th block.
+its target needs, and dealt into as many equal blocks as the source has slots; the n-th slot
+of a source takes the documents that start in its n-th block.  Documents stay whole: the one
+in which the stream reaches the target is taken if that lands nearer to it than leaving it out.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ GOLDEN = 0.6180339887498949
 SLOTS = 1 << 16
 MAX_REPEATS = 3
 ROWS_PER_BUCKET = 20_000
-_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -79,9 +79,8 @@ def mixture_plan(documents: DataFrame, slots: int = SLOTS, seed: int = 17) -> Da
     Needs ``doc_id``, ``text`` and ``source``; all columns stay.  Adds under names with a leading
     ``mix_``: ``size`` (words), ``source_size``, ``target`` (words to take from the source),
     ``taken`` (words taken, repeats counted) and ``copies``, an array of ``(slot, words)`` with one
-    entry per time that the document is taken.  Only the last copy of the one document where its
-    source's stream ends can be shorter than the document.  Documents without words are never
-    taken.  NULL is a source of its own.  Repeated rows count each by themselves; which of two
+    entry per time that the document is taken.  Every copy is whole, so what a source gives differs
+    from its target by at most half of one document.  Documents without words are never taken.  NULL is a source of its own.  Repeated rows count each by themselves; which of two
     equal rows comes first makes no difference.  Running it again gives the same plan.
     """
     spark = documents.sparkSession
@@ -133,7 +132,7 @@ def mixture_plan(documents: DataFrame, slots: int = SLOTS, seed: int = 17) -> Da
 
     def words(copy: int):
         left = F.col("mix_limit") - F.col("mix_start") - copy * F.col("mix_source_size")
-        return F.greatest(F.lit(0), F.least(F.col("mix_size"), left)).cast("long")
+        return F.when(2 * left >= F.col("mix_size"), F.col("mix_size")).otherwise(0).cast("long")
 
     taken = placed
     for copy in range(MAX_REPEATS):
@@ -163,14 +162,11 @@ def mixture_plan(documents: DataFrame, slots: int = SLOTS, seed: int = 17) -> Da
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: every document as often as its source's target asks for.
 
-    Returns the columns of ``documents``.  The one copy per source that ends the stream keeps its
-    first words up to the target.
+    Returns the columns of ``documents``.
     """
     names = [c if c in ("doc_id", "text", "source") else f"column_{i}" for i, c in enumerate(documents.columns)]
     rows = mixture_plan(documents.toDF(*names)).select("*", F.explode("mix_copies").alias("mix_copy"))
-    pieces = F.slice(F.split("text", _WORD_END), 1, F.col("mix_copy.words").cast("int"))
-    text = F.when(F.col("mix_copy.words") < F.col("mix_size"), F.array_join(pieces, "")).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*names).toDF(*documents.columns)
+    return rows.select(*names).toDF(*documents.columns)
 
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
