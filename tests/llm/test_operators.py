@@ -244,6 +244,25 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert judged[1] == judged[2] == judged[3] == ("und", False) and not judged[4][1]
 
 
+def test_language_models_in_tables_keep_rare_languages(spark):
+    # Made up for the test: two languages with one text each beside one with many.
+    rng = random.Random(9)
+    rows = [(i, _prose(rng, 30), "common") for i in range(60)] + [(60, "žluťoučký kůň úpěl ďábelské ódy", "rare")]
+    rows += [(61, None, "rare"), (62, "12 + 3", None), (63, "kůň úpěl", None), (64, rows[0][1], None)]
+    rows += [(65, "ξεσκεπάζω την ψυχοφθόρα βδελυγμία", "seldom")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    stored, held = language_id.train(table, max_values=0), language_id.train(table)
+    assert isinstance(stored, language_id.StoredModels) and isinstance(held, language_id.LanguageModels)
+    assert stored.limits == pytest.approx(held.limits, abs=1e-4)
+    judged, expected = ({r.doc_id: r for r in language_id.predict_language(table, m).collect()} for m in (stored, held))
+    assert judged[60].lang_pred == judged[63].lang_pred == "rare" and judged[65].lang_pred == "seldom" and len(judged) == len(rows)
+    for key, row in expected.items():
+        assert (judged[key].lang_pred, judged[key].accepted) == (row.lang_pred, row.accepted)
+        assert judged[key].score == pytest.approx(row.score, abs=1e-3)
+    kept, same = (sorted(r.doc_id for r in language_id.recognised_documents(table, m).collect()) for m in (stored, held))
+    assert kept == same
+
+
 def test_language_models_without_labels(documents, nothing):
     assert language_id.train(nothing) is None
     assert {r.lang_pred for r in language_id.predict_language(documents, None).collect()} == {"und"}
