@@ -263,6 +263,13 @@ def test_language_models_in_tables_keep_rare_languages(spark):
     assert kept == same
 
 
+def test_rare_languages_have_rejection_limits(spark):
+    # Made up for the test: languages with one text each beside one with thousands.
+    rng = random.Random(10)
+    rows = [(f"{_prose(rng, 4)} {i}", "common") for i in range(12_000)] + [(_prose(rng, 5), f"rare{i}") for i in range(12)]
+    assert np.isfinite(language_id.train(spark.createDataFrame(rows, "text string, lang string")).limits).all()
+
+
 def test_language_models_without_labels(documents, nothing):
     assert language_id.train(nothing) is None
     assert {r.lang_pred for r in language_id.predict_language(documents, None).collect()} == {"und"}
