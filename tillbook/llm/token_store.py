@@ -89,7 +89,7 @@ def _shard_writer(path: str, tokenizer_file: str) -> Callable:
             offset = 0
             for batch in batches:
                 for block in text_blocks(batch):
-                    encoded = encoder(tokenizer_file).encode([t or "" for t in block["text"].to_pylist()])
+                    encoded = encoder(tokenizer_file).encode(block["text"])
                     lengths = np.array([len(ids) + 1 for ids in encoded], np.int64)
                     starts = offset + np.cumsum(lengths) - lengths
                     offset += int(lengths.sum())
