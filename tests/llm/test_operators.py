@@ -8,7 +8,9 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -123,9 +125,11 @@ def test_token_store_reads_back_direct_encoding(documents, nothing):
 def test_chunks_encode_like_whole_texts():
     rng = random.Random(9)
     encoder = ChunkEncoder(token_store.byte_level_file())
-    texts = ["".join(rng.choice(" \n\t\r \x1cab1.'s") for _ in range(30)) for _ in range(400)]
+    parts = [*" \n\t\r\xa0\u2003\u3000\x1cab1.'sé中", "<|endoftext|>", "'ll"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(4000)]
     expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
-    assert [ids.tolist() for ids in encoder.encode(texts)] == expected
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+    assert [ids.tolist() for ids in encoder.encode(pa.array([None, "", None], pa.string()))] == [[], [], []]
 
 
 def test_perfect_hash_gives_every_key_its_own_slot():
@@ -315,6 +319,28 @@ def test_record_layouts_give_the_same_turns(spark):
     for r in chat_format.canonical_turns(table).orderBy("id", "place").collect():
         turns[r.id].append((r.role, r.text))
     assert dict(turns) == {i: [("user", "q"), ("assistant", "a")] for i in range(5)}
+    assert {r.id: r.fields for r in chat_format.unread_records(table).collect()} == {5: None, 6: None}
+
+
+def test_table_columns_select_a_layout(spark):
+    # Made up for the test.
+    message = "array<struct<content string, role string>>"
+    table = spark.sql(f"select 1L id, 0 at, cast(array(struct('q', 'user'), struct('a', 'assistant')) as {message}) messages")
+    assert [(r.role, r.text) for r in chat_format.table_turns(table, "id", "at").orderBy("place").collect()] == [("user", "q"), ("assistant", "a")]
+    with pytest.raises(ValueError, match="other"):
+        chat_format.table_turns(spark.sql("select 1 id, 0 at, 'x' other"), "id", "at")
+
+
+def test_very_long_turns_repeated_rows_and_other_columns(spark):
+    """Made up for the test: one turn of 25 million characters, one that a table holds twice."""
+    size = 25_000_000
+    rows = spark.createDataFrame([(1, 0, "user", "<s>", "x"), (1, 1, "assistant", "long", "x"), (2, 0, "assistant", "b", "x"), (2, 0, "assistant", "b", "x")],
+                                 "conv_id long, turn long, role string, text string, position string")
+    rows = rows.withColumn("text", F.when(F.col("text") == "long", F.repeat(F.lit("y"), F.lit(size))).otherwise(F.col("text")))
+    found = {r.conv_id: r for r in chat_format.formatting_report(rows).collect()}
+    assert (found[1].n_turns, found[1].loss_chars) == (2, size)
+    assert found[1].loss_sha256 == hashlib.sha256(b"y" * size).hexdigest()
+    assert (found[2].n_turns, found[2].loss_sha256) == (2, hashlib.sha256(b"bb").hexdigest())
 
 
 def test_archives_read_back(spark):

@@ -1,7 +1,8 @@
 """Convert chat records of several layouts into one training format with a loss mask.
 
-Records are JSON objects.  The field paths of a record, nested ones included, are hashed to a
-fingerprint, which selects the layout that says where its turns are.  The canonical turns become
+Records are JSON objects or the rows of a table.  The field paths of a record, nested ones
+included, are hashed to a fingerprint, which selects the layout that says where its turns are.
+The canonical turns become
 
     <|turn|>role
     text<|end|>
@@ -17,6 +18,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TURN, END = "<|turn|>", "<|end|>"
 CONTROL_STRINGS = (
@@ -36,29 +38,47 @@ _REST = "|".join(re.escape(c[1:]).replace("<", r"\x3C") for c in CONTROL_STRINGS
 _ESCAPE = rf"([<\[])(?=\\*(?:{_REST}))"
 _UNESCAPE = rf"([<\[])\\(?=\\*(?:{_REST}))"
 
-# Field paths of a layout, and its turns as an array of (role, text) in SQL over the column ``record``.
+_TURNS = "array<struct<role string, text string>>"
+# The JSON reader stops at strings of 20 million characters unless told otherwise.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
+def _turn(role: Column | str, text: Column) -> Column:
+    return F.struct((F.lit(role) if isinstance(role, str) else role).alias("role"), text.alias("text"))
+
+
+def _renamed(speaker: Column) -> Column:
+    return F.when(speaker == "human", "user").when(speaker == "gpt", "assistant").otherwise(speaker)
+
+
+def _with_input(r: Column) -> Column:
+    return F.concat_ws("\n\n", r["instruction"], F.nullif(r["input"], F.lit("")))
+
+
+# Field paths of a layout, its fields, and its turns as an array taken from a record with these fields.
 LAYOUTS = {
-    "role,text": "array(struct(get_json_object(record, '$.role'), get_json_object(record, '$.text')))",
+    "role,text": ("role string, text string", lambda r: F.array(_turn(r["role"], r["text"]))),
     "messages[content,role]": (
-        "transform(from_json(record, 'messages array<struct<role string, content string>>').messages,"
-        " m -> struct(m.role, m.content))"
+        "messages array<struct<role string, content string>>",
+        lambda r: F.transform(r["messages"], lambda m: _turn(m["role"], m["content"])),
     ),
     "conversations[from,value]": (
-        "transform(from_json(record, 'conversations array<struct<`from` string, value string>>').conversations,"
-        " m -> struct(case m.`from` when 'human' then 'user' when 'gpt' then 'assistant' else m.`from` end, m.value))"
+        "conversations array<struct<`from` string, value string>>",
+        lambda r: F.transform(r["conversations"], lambda m: _turn(_renamed(m["from"]), m["value"])),
     ),
     "completion,prompt": (
-        "array(struct('user', get_json_object(record, '$.prompt')), struct('assistant', get_json_object(record, '$.completion')))"
+        "prompt string, completion string",
+        lambda r: F.array(_turn("user", r["prompt"]), _turn("assistant", r["completion"])),
     ),
     "instruction,output": (
-        "array(struct('user', get_json_object(record, '$.instruction')), struct('assistant', get_json_object(record, '$.output')))"
+        "instruction string, output string",
+        lambda r: F.array(_turn("user", r["instruction"]), _turn("assistant", r["output"])),
     ),
     "input,instruction,output": (
-        "array(struct('user', concat_ws('\n\n', get_json_object(record, '$.instruction'),"
-        " nullif(get_json_object(record, '$.input'), ''))), struct('assistant', get_json_object(record, '$.output')))"
+        "instruction string, input string, output string",
+        lambda r: F.array(_turn("user", _with_input(r)), _turn("assistant", r["output"])),
     ),
 }
-_TURNS = "array<struct<role string, text string>>"
 
 
 def field_paths(record: Column) -> Column:
@@ -69,18 +89,14 @@ def field_paths(record: Column) -> Column:
     return shape
 
 
-def canonical_turns(records: DataFrame) -> DataFrame:
-    """Turns of JSON records as rows ``(id, position, place, role, text)``.
+def column_paths(schema: StructType) -> str:
+    """``field_paths`` of the records that the columns of a table hold."""
+    nested = {f.name: getattr(f.dataType, "elementType", None) for f in schema.fields}
+    return ",".join(n + (f"[{column_paths(t)}]" if isinstance(t, StructType) else "") for n, t in sorted(nested.items()))
 
-    ``records`` has ``id``, ``position`` (order of the records of one conversation) and ``record``.
-    Records that are no JSON or have no known layout give no turns; ``field_paths`` finds them.
-    Missing roles and texts are empty.
-    """
-    fingerprint, turns = F.xxhash64(field_paths(F.col("record"))), F.lit(None).cast(_TURNS)
-    for paths, mapping in LAYOUTS.items():
-        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(paths)), F.expr(mapping).cast(_TURNS)).otherwise(turns)
-    found = records.withColumn("fingerprint", fingerprint)
-    return found.select("id", "position", F.posexplode(turns).alias("place", "turn")).select(
+
+def _turn_rows(found: DataFrame, turns: Column) -> DataFrame:
+    return found.select("id", "position", F.posexplode(turns.cast(_TURNS)).alias("place", "turn")).select(
         "id",
         "position",
         "place",
@@ -89,6 +105,44 @@ def canonical_turns(records: DataFrame) -> DataFrame:
     )
 
 
+def canonical_turns(records: DataFrame) -> DataFrame:
+    """Turns of JSON records as rows ``(id, position, place, role, text)``.
+
+    ``records`` has ``id``, ``position`` (order of the records of one conversation) and ``record``.
+    Records that are no JSON or have no known layout give no turns; ``unread_records`` lists them.
+    Missing roles and texts are empty.
+    """
+    turns = F.lit(None).cast(_TURNS)
+    for paths, (fields, mapping) in LAYOUTS.items():
+        record = F.from_json("record", fields, _ANY_LENGTH)
+        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(paths)), mapping(record).cast(_TURNS)).otherwise(turns)
+    return _turn_rows(records.withColumn("fingerprint", F.xxhash64(field_paths(F.col("record")))), turns)
+
+
+def unread_records(records: DataFrame) -> DataFrame:
+    """The records that ``canonical_turns`` leaves out: ``id``, ``position`` and ``fields``.
+
+    ``fields`` are the record's field paths.  They are NULL if it is no JSON, or too long for the
+    reader that finds the paths (16 million bytes); such chats have to come as a table.
+    """
+    fields = records.select("id", "position", field_paths(F.col("record")).alias("fields"))
+    return fields.where(F.col("fields").isNull() | ~F.col("fields").isin(*LAYOUTS))
+
+
+def table_turns(table: DataFrame, conversation: str, position: str) -> DataFrame:
+    """``canonical_turns`` of a table whose columns, other than the two named, are the fields of a record.
+
+    The field paths of the columns select the layout once for the whole table, and texts may have
+    any length.  Columns of no known layout are an error.
+    """
+    record = table.drop(conversation, position)
+    paths = column_paths(record.schema)
+    if paths not in LAYOUTS:
+        raise ValueError(f"no chat layout has the fields {paths}")
+    found = table.select(F.col(conversation).alias("id"), F.col(position).alias("position"), F.struct(*record.columns).alias("record"))
+    return _turn_rows(found, LAYOUTS[paths][1](F.col("record")))
+
+
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPE, r"$1\\")
 
@@ -103,15 +157,18 @@ def format_chats(turns: DataFrame) -> DataFrame:
     Takes the rows of ``canonical_turns``.  Turns follow ``position`` and ``place``; ties go by role and
     text.  Spans count characters from 0.
     """
+    # Rows are sorted with one copy of their text.
     head = F.concat(F.lit(TURN), F.url_encode("role"), F.lit("\n"))
-    pieces = turns.select(
-        "id", "position", "place", "role", "text", head.alias("head"), escape(F.col("text")).alias("body")
-    ).withColumn("piece", F.concat("head", "body", F.lit(f"{END}\n")))
-    order = Window.partitionBy("id").orderBy("position", "place", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.col("end") - F.length("piece") + F.length("head")
-    span = F.when(F.col("role") == "assistant", F.struct(start.alias("start"), F.length("body").cast("long").alias("length")))
-    placed = pieces.withColumns({"end": F.sum(F.length("piece")).over(order), "number": F.row_number().over(order)})
-    whole = placed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("number", "piece", span.alias("span")))).alias("turns"))
+    bodies = turns.select("id", "position", "place", "role", escape(F.col("text")).alias("body"))
+    size = F.length(head) + F.length("body") + len(END) + 1
+    order = Window.partitionBy("id").orderBy("position", "place", "role", "body").rowsBetween(Window.unboundedPreceding, 0)
+    placed = bodies.withColumns({"end": F.sum(size).over(order), "number": F.row_number().over(order)})
+    length = F.length("body").cast("long")
+    span = F.when(F.col("role") == "assistant", F.struct((F.col("end") - len(END) - 1 - length).alias("start"), length.alias("length")))
+    piece = F.concat(head, "body", F.lit(f"{END}\n"))
+    whole = placed.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("number", piece.alias("piece"), span.alias("span")))).alias("turns")
+    )
     return whole.select(
         "id",
         F.array_join(F.transform("turns", lambda t: t["piece"]), "").alias("formatted"),
@@ -140,9 +197,8 @@ def formatting_report(conversations: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` (of the text under the loss mask) and ``formatted_chars``.
     NULL texts and roles are empty, other columns are ignored, repeated rows are turns of their own.
     """
-    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
-    records = conversations.select(F.col("conv_id").alias("id"), F.col("turn").alias("position"), record.alias("record"))
-    read = read_chats(format_chats(canonical_turns(records)))
+    turns = table_turns(conversations.select("conv_id", "turn", "role", "text"), "conv_id", "turn")
+    read = read_chats(format_chats(turns))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
         F.col("id").alias("conv_id"),
