@@ -132,11 +132,11 @@ def test_reports_refresh_stores_the_single_reports(spark, data_root):
         assert sorted(map(tuple, table.collect()), key=repr) == sorted(map(tuple, single.collect()), key=repr)
 
 
-def test_churn_risk_scores_are_probabilities_per_buyer(spark, folder):
+def test_churn_risk_scores_are_probabilities_per_customer(spark, folder):
     scores = R.churn_risk_scores(spark, folder).toPandas()
-    buyers = R.rfm_metrics(spark, folder).select("customerid").toPandas()
+    customers = T.known(spark, folder).select("customerid").distinct().toPandas()
     assert scores["customerid"].is_unique
-    assert set(scores["customerid"]) <= set(buyers["customerid"])
+    assert set(scores["customerid"]) == set(customers["customerid"])
     assert scores["churn_probability"].between(0.0, 1.0).all()
     assert set(scores["risk_band"]) <= {"low", "medium", "high"}
     # A higher band never holds a lower probability than a lower band.
@@ -194,12 +194,11 @@ def test_demand_forecast_slope_matches_least_squares(spark, folder):
     )
     origin = lines["m"].max()
     lines["t"] = (lines["m"].dt.year - origin.year) * 12 + (lines["m"].dt.month - origin.month) + window - 1
-    recent = lines[lines["t"] >= 0]
     fc = R.product_demand_forecast(spark, folder).toPandas().drop_duplicates("stockcode").set_index("stockcode")
-    assert sorted(fc.index) == sorted(recent["stockcode"].unique())
-    for code, g in recent.groupby("stockcode"):
+    assert sorted(fc.index) == sorted(lines["stockcode"].unique())
+    for code, g in lines.groupby("stockcode"):
         units = np.zeros(window)
-        for t, q in g.groupby("t")["quantity"].sum().items():
+        for t, q in g[g["t"] >= 0].groupby("t")["quantity"].sum().items():
             units[int(t)] = q
         slope = np.polyfit(np.arange(window, dtype=float), units, 1)[0]
         assert math.isclose(fc.loc[code, "slope"], slope, rel_tol=1e-6, abs_tol=1e-6)
