@@ -13,6 +13,7 @@ helpers give the same answers with bounded tasks:
   equi-join on a unique key.
 * ``prefix_max_by_position`` computes running maxima per range and carries the
   maxima of earlier ranges in.
+* ``running`` does the same for sums, minima and maxima within keys, in either direction.
 """
 
 from __future__ import annotations
@@ -110,6 +111,47 @@ def prefix_max_by_position(df: DataFrame, value: str, name: str, inclusive: bool
     )
 
 
+def running(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    how: str = "sum",
+    reverse: bool = False,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Running ``how`` (sum, min or max) of ``value`` over the rows of the same ``keys`` up to each row.
+
+    ``df`` must carry ``_pos`` and ``_range`` from ``with_global_position`` with ``keys`` leading
+    the order.  ``reverse`` runs from the last row back; without ``inclusive`` a row's own value
+    is left out.  A key that spans several ranges is scanned by several tasks: each range's total
+    is carried on.  At most one key goes on from one range into the next, so there are no more
+    carried rows than ranges.
+    """
+    aggregate = getattr(F, how)
+    upto = 0 if inclusive else -1
+
+    def direction(column: str) -> Column:
+        return F.col(column).desc() if reverse else F.col(column).asc()
+
+    in_range = Window.partitionBy(RANGE, *keys).orderBy(direction(POSITION)).rowsBetween(Window.unboundedPreceding, upto)
+    local = df.withColumn("_local", aggregate(value).over(in_range))
+    parts = df.groupBy(RANGE, *keys).agg(aggregate(value).alias("_part"))
+    earlier = Window.partitionBy(*keys).orderBy(direction(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(
+        F.col(RANGE).alias("_in"), *(F.col(k).alias(f"_ck_{k}") for k in keys), aggregate("_part").over(earlier).alias("_carry")
+    ).where(F.col("_carry").isNotNull())
+    match = F.col(RANGE) == F.col("_in")
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_ck_{k}"))
+    joined = local.join(F.broadcast(carried), match, "left")
+    if how == "sum":
+        both = F.coalesce(F.col("_local") + F.col("_carry"), F.col("_local"), F.col("_carry"))
+    else:
+        both = (F.least if how == "min" else F.greatest)(F.col("_local"), F.col("_carry"))
+    return joined.withColumn(name, both).drop("_local", "_carry", "_in", *(f"_ck_{k}" for k in keys))
+
+
 def equal_count_tile(position: Column, total: Column, tiles: int = 5) -> Column:
     """Tile number 1..``tiles`` of the 1-based ``position`` among ``total`` rows.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.ordering import POSITION, RANGE, with_global_position
+from tillbook.functions.numeric import sum_exact
+from tillbook.functions.ordering import POSITION, RANGE, running, with_global_position
 from tillbook.functions.scalars import with_scalars
 from tillbook.functions.time import month_start
 from tillbook.operators.cleaning import CLEAN_SALES_CTE
@@ -43,6 +46,32 @@ def product_dimension(sales: DataFrame) -> DataFrame:
     )
 
 
+def product_abc_classes(sales: DataFrame, a_share: Decimal = Decimal("0.8"), b_share: Decimal = Decimal("0.95")) -> DataFrame:
+    """Class products by the share of net revenue that the better-selling products before them hold.
+
+    Below ``a_share`` a product is ``A``, below ``b_share`` ``B``, else ``C``; products that earned
+    nothing are always ``C``.  Shares count negative revenue as 0.  The order and its running sum
+    spread over all tasks.
+    """
+    earned = sales.groupBy(F.col("description").alias("product_name")).agg(sum_exact("totalamount").alias("revenue"))
+    gain = F.greatest(F.col("revenue"), F.lit(0).cast("decimal(38,3)"))
+    ranked = with_global_position(earned.withColumn("_gain", gain), [F.col("revenue").desc(), F.col("product_name").asc()])
+    summed = running(ranked, [], "_gain", "_upto").withColumn("_upto", F.col("_upto").cast("decimal(38,3)"))
+    totals = with_scalars(summed, ranked.agg(sum_exact("_gain").alias("_total")))
+
+    def below(share: Decimal):
+        # Whole thousandths on both sides keep the comparison exact.
+        digits = -min(0, share.as_tuple().exponent)
+        before = ((F.col("_upto") - F.col("_gain")) * 1000).cast("decimal(38,0)")
+        total = (F.col("_total") * 1000).cast("decimal(38,0)")
+        return (before * F.lit(10**digits)).cast("decimal(38,0)") < (total * F.lit(int(share.scaleb(digits)))).cast("decimal(38,0)")
+
+    group = F.when(F.col("revenue") <= 0, "C").when(below(a_share), "A").when(below(b_share), "B").otherwise("C")
+    share = F.when(F.col("_total") > 0, F.col("_upto").cast("double") / F.col("_total").cast("double"))
+    classed = totals.select(POSITION, "product_name", "revenue", share.alias("cumulative_share"), group.alias("abc_class"))
+    return classed.orderBy(POSITION).drop(POSITION)
+
+
 def product_description_conflicts(sales: DataFrame) -> DataFrame:
     """(code, description) pairs where the code has several descriptions or the
     description several codes, for catalogue cleanup."""
@@ -244,6 +273,22 @@ def price_elasticity_by_product(sales: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) --------------------------------------------------------------
 
+PRODUCT_ABC_CLASSES_SQL = f"""WITH {CLEAN_SALES_CTE},
+earned AS (
+    SELECT description AS product_name, CAST(sum(totalamount) AS DECIMAL(38,3)) AS revenue FROM clean_sales GROUP BY 1
+),
+shares AS (
+    SELECT *, sum(greatest(revenue, 0)) OVER (ORDER BY revenue DESC, product_name) AS upto,
+           sum(greatest(revenue, 0)) OVER () AS total
+    FROM earned
+)
+SELECT product_name, revenue,
+       CASE WHEN total > 0 THEN CAST(upto AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+       CASE WHEN revenue <= 0 THEN 'C'
+            WHEN (upto - revenue) * 100 < total * 80 THEN 'A'
+            WHEN (upto - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM shares ORDER BY revenue DESC, product_name"""
+
 PRODUCT_DIMENSION_SQL = f"""WITH {CLEAN_SALES_CTE},
 pairs AS (
     SELECT stockcode, description, count(*) AS n FROM clean_sales

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numeric import round_half_up_div
+from tillbook.functions.ordering import POSITION, RANGE, running, with_global_position
 from tillbook.functions.time import month_start
 from tillbook.operators.cleaning import CLEAN_SALES_CTE, ratio_sql
 
@@ -41,7 +42,7 @@ def return_rates(known: DataFrame, keys: list[str]) -> DataFrame:
     return agg.drop("_sale_lines").withColumn("return_percentage", pct)
 
 
-def _flag() -> Column:
+def quality_flag() -> Column:
     return (
         F.when(F.col("total_return_qty") > F.col("total_sales_qty"), F.lit(INCOMPLETE_HISTORY_FLAG))
         .otherwise(F.lit(VALID_FLAG))
@@ -52,7 +53,7 @@ def return_rate_by_product(known: DataFrame) -> DataFrame:
     """Return rate per (stock code, description), flagged when returns exceed sales."""
     return (
         return_rates(known, ["stockcode", "description"])
-        .withColumn("data_quality_flag", _flag())
+        .withColumn("data_quality_flag", quality_flag())
         .orderBy(F.col("return_percentage").desc_nulls_first(), "stockcode", "description")
     )
 
@@ -69,15 +70,19 @@ def return_rate_by_country(known: DataFrame) -> DataFrame:
 def return_rate_by_product_country(known: DataFrame) -> DataFrame:
     """Return rate per product and raw country, ranked inside the country by the exact rate.
 
-    The rank window runs on aggregated (product, country) groups, so its
-    largest partition is bounded by the product catalogue of one country.
+    Ranks come from positions in one order of all countries, so the products of a large country
+    spread over many tasks.
     """
     rates = return_rates(known, ["stockcode", "description", "country"])
     exact_rate = F.col("total_return_qty").cast("double") / F.col("total_sales_qty").cast("double")
-    w = Window.partitionBy("country").orderBy(exact_rate.desc_nulls_first())
+    order = [F.col("country").asc(), F.col("_rate").desc(), F.col("stockcode").asc(), F.col("description").asc()]
+    placed = with_global_position(rates.withColumn("_rate", exact_rate), order)
+    tied = running(placed, ["country", "_rate"], POSITION, "_first_tied", how="min")
+    ranked = running(tied, ["country"], POSITION, "_first", how="min")
     return (
-        rates.withColumn("data_quality_flag", _flag())
-        .withColumn("rank_by_return", F.rank().over(w).cast("int"))
+        ranked.withColumn("data_quality_flag", quality_flag())
+        .withColumn("rank_by_return", (F.col("_first_tied") - F.col("_first") + 1).cast("int"))
+        .drop("_rate", "_first_tied", "_first", POSITION, RANGE)
         .orderBy(F.col("return_percentage").desc_nulls_first(), "country", "rank_by_return", "stockcode")
     )
 

@@ -1,7 +1,7 @@
 """Where the input tables live and where jobs write their own tables.
 
 A data folder holds one Parquet dataset per table: ``invoice_lines.parquet``,
-``invoice_exports.parquet`` and ``invoice_batches.parquet``.
+``invoice_exports.parquet``, ``invoice_batches.parquet`` and ``return_notes.parquet``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_sales, customer_sales
+from tillbook.schema import RETURN_NOTE_SCHEMA
 from tillbook.session import checkpoint_dir
 from tillbook.sources.batches import batch_manifest
 from tillbook.sources.exclusion import exclusion_terms
@@ -20,6 +21,7 @@ from tillbook.sources.invoice_lines import invoice_line_feed, load_invoice_lines
 LINES = "invoice_lines"
 EXPORTS = "invoice_exports"
 BATCHES = "invoice_batches"
+NOTES = "return_notes"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,6 +44,10 @@ def batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_manifest(spark, table_path(data_dir, BATCHES))
 
 
+def return_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(RETURN_NOTE_SCHEMA).parquet(table_path(data_dir, NOTES))
+
+
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales computed from the data folder's invoice lines."""
     return clean_sales(raw_lines(spark, data_dir), exclusion_terms(spark))

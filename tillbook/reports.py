@@ -1,7 +1,7 @@
 """Ready-to-run reports: each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is a folder holding ``invoice_lines.parquet``,
-``invoice_exports.parquet`` and ``invoice_batches.parquet``.  Every report
+``invoice_exports.parquet``, ``invoice_batches.parquet`` and ``return_notes.parquet``.  Every report
 starts from those tables and cleans them itself, so it can run on its own;
 ``tillbook.plans.refresh.refresh_reports`` builds the clean tables once and
 stores every report in one run instead.
@@ -21,8 +21,10 @@ from tillbook.operators import (
     products,
     quality,
     rankings,
+    return_reasons,
     returns,
     rfm,
+    settlement,
     trends,
 )
 from tillbook.models import anomalies as M_anomalies
@@ -125,6 +127,14 @@ def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.revenue_by_country_month(T.sales(spark, data_dir))
 
 
+def country_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.country_mix_shift(T.sales(spark, data_dir))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.month_close_restatement(T.line_feed(spark, data_dir), exclusion_terms(spark))
+
+
 def anonymous_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.anonymous_revenue_share(T.sales(spark, data_dir))
 
@@ -187,6 +197,27 @@ def return_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.return_rate_by_month(T.known(spark, data_dir))
 
 
+def net_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What purchases earned after returns; returned units without a purchase go to a side table."""
+    root = T.workspace(spark, "settlement")
+    settled = settlement.settle_returns(T.known(spark, data_dir))
+    S.publish_table(settled, f"{root}/settled")
+    stored = spark.read.schema(settled.schema).parquet(f"{root}/settled")
+    S.publish_table(settlement.returns_without_purchase(stored), f"{root}/returns_without_purchase")
+    return settlement.net_purchases(stored)
+
+
+def product_return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = X.parsed_exports(T.exports(spark, data_dir))
+    lines = T.raw_lines(spark, data_dir).unionByName(parsed.select(*RAW_COLUMNS))
+    delivered = T.line_feed(spark, data_dir).select("invoice", "batch_id").union(parsed.select("invoice", "batch_id"))
+    return return_reasons.product_return_reasons(
+        cleaning.customer_sales(cleaning.clean_sales(lines, exclusion_terms(spark))),
+        return_reasons.invoice_channels(delivered, T.batches(spark, data_dir)),
+        T.return_notes(spark, data_dir),
+    )
+
+
 # RFM --------------------------------------------------------------------------------
 
 
@@ -313,6 +344,10 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_abc_classes(T.sales(spark, data_dir))
+
+
 def product_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_description_conflicts(T.sales(spark, data_dir))
 

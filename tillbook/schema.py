@@ -73,6 +73,16 @@ BATCH_SCHEMA = StructType(
     ]
 )
 
+# What the returns desk noted for credit notes; a later note corrects an earlier one.
+RETURN_NOTE_SCHEMA = StructType(
+    [
+        StructField("note_id", LongType()),
+        StructField("invoice", StringType()),
+        StructField("original_invoice", StringType()),
+        StructField("reason", StringType()),
+    ]
+)
+
 AMOUNT_TYPE = DecimalType(23, 3)
 SUM_TYPE = "decimal(38,3)"
 
