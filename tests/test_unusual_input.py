@@ -51,6 +51,7 @@ def test_missing_table_is_empty_but_damaged_one_stops_the_job(spark, tmp_path):
 def test_smallest_integer_counts_as_returned(spark):
     sales = _sales(spark, [(1, "1", "a", 0, 5, 0), (1, "C2", "a", 0, -(2**31), 1)])
     assert return_rate_by_country(sales).first().total_return_qty == 2**31
+    assert {r.invoice: r.return_share for r in invoice_anomaly_flags(sales).collect()} == {"1": 0.0, "C2": 1.0}
 
 
 def test_product_last_sold_long_ago_is_forecast(spark):

@@ -30,7 +30,7 @@ RANGE = "_range"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def _default_ranges(df: DataFrame) -> int:
+def default_ranges(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
@@ -44,7 +44,7 @@ def with_global_position(
     are numbered in an arbitrary but fixed way.
     """
     checkpoint_dir(df.sparkSession)
-    n = num_ranges or _default_ranges(df)
+    n = num_ranges or default_ranges(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     tagged = ranged.withColumns(

@@ -16,14 +16,15 @@ from tillbook.functions.text import title_case
 
 def invoice_measures(sales: DataFrame) -> DataFrame:
     """One row per invoice: buyer, country, value, line count and returned share of units."""
+    units = F.abs(F.col("quantity").cast("long"))
     return sales.groupBy("invoice").agg(
         F.min("customerid").alias("customerid"),
         F.min(F.trim(title_case("country"))).alias("country_name"),
         F.sum("totalamount").cast("double").alias("invoice_value"),
         F.count(F.lit(1)).cast("double").alias("n_lines"),
         (
-            F.sum(F.when(F.col("is_return") == 1, F.abs("quantity")).otherwise(0))
-            / F.sum(F.abs("quantity"))
+            F.sum(F.when(F.col("is_return") == 1, units).otherwise(0))
+            / F.sum(units)
         ).cast("double").alias("return_share"),
     )
 

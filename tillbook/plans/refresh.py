@@ -2,7 +2,8 @@
 
 The clean sales table is written first and every report reads the stored
 copy, so the deduplication shuffle runs once per refresh instead of once per
-report.  Reports are stored as Parquet under ``<target>/reports/<name>``.
+report.  Reports are stored as Parquet under ``<target>/reports/<name>``, and each
+replaces its earlier version once it is complete.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import cohorts, ltv, rankings, returns, rfm, trends
-from tillbook.plans.storage import publish_clean_tables, publish_table
+from tillbook.plans.replace import publish_table
+from tillbook.plans.storage import publish_clean_tables
 from tillbook.schema import SALES_SCHEMA
 
 # The sixteen reports of the refresh: name -> (source table, report function).
@@ -45,15 +47,14 @@ def refresh_reports(raw: DataFrame, terms: DataFrame, target: str) -> DataFrame:
     and return one row per stored report with its row count and path."""
     spark: SparkSession = raw.sparkSession
     root = target.rstrip("/")
-    publish_clean_tables(raw, terms, f"{root}/sales", f"{root}/customer_sales")
+    sales_path, known_path = publish_clean_tables(raw, terms, f"{root}/sales", f"{root}/customer_sales")
     tables = {
-        "sales": spark.read.schema(SALES_SCHEMA).parquet(f"{root}/sales"),
-        "known": spark.read.schema(SALES_SCHEMA).parquet(f"{root}/customer_sales"),
+        "sales": spark.read.schema(SALES_SCHEMA).parquet(sales_path),
+        "known": spark.read.schema(SALES_SCHEMA).parquet(known_path),
     }
     summaries = []
     for name, (source, report) in REPORTS.items():
-        path = f"{root}/reports/{name}"
-        publish_table(report(tables[source]), path)
+        path = publish_table(report(tables[source]), f"{root}/reports/{name}")
         summaries.append(
             spark.read.parquet(path)
             .agg(F.count(F.lit(1)).alias("rows"))

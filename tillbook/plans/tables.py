@@ -6,6 +6,7 @@ A data folder holds one Parquet dataset per table: ``invoice_lines.parquet``,
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,3 +61,14 @@ def known(spark: SparkSession, data_dir: str) -> DataFrame:
 def workspace(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder for tables a job writes itself."""
     return f"{checkpoint_dir(spark).rstrip('/')}/tillbook/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the jobs on a data folder keep the table ``name`` from run to run.
+
+    That is a folder under the one that ``spark.tillbook.tables.dir`` names, or else under the shared
+    checkpoint folder.  Each data folder has tables of its own.
+    """
+    root = spark.conf.get("spark.tillbook.tables.dir", None) or f"{checkpoint_dir(spark).rstrip('/')}/tillbook/tables"
+    own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/{own}/{name}"

@@ -34,9 +34,11 @@ from tillbook.models import forecast as M_forecast
 from tillbook.models import recommend as M_recommend
 from tillbook.plans import history as H
 from tillbook.plans import incremental as I
+from tillbook.plans import line_store as L
 from tillbook.plans import refresh as RF
 from tillbook.plans import storage as S
 from tillbook.plans import tables as T
+from tillbook.plans.replace import publish_table
 from tillbook.schema import RAW_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 from tillbook.streaming import watermark as W
 from tillbook.sources import exports as X
@@ -70,20 +72,18 @@ def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_clean_tables(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    root = T.workspace(spark, "clean_tables")
-    sales_path, known_path = f"{root}/sales", f"{root}/customer_sales"
-    S.publish_clean_tables(T.raw_lines(spark, data_dir), exclusion_terms(spark), sales_path, known_path)
-    return sales_path, known_path
+    targets = (T.stored_table(spark, data_dir, name) for name in ("sales", "customer_sales"))
+    return S.publish_clean_tables(T.raw_lines(spark, data_dir), exclusion_terms(spark), *targets)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store the clean sales and customer tables; return the stored sales."""
+    """Replace the stored clean sales and customer tables; return the stored sales."""
     sales_path, _ = _published_clean_tables(spark, data_dir)
     return spark.read.schema(SALES_SCHEMA).parquet(sales_path)
 
 
 def customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store the clean tables; return the stored customer table."""
+    """Replace the stored clean tables; return the stored customer table."""
     _, known_path = _published_clean_tables(spark, data_dir)
     return spark.read.schema(SALES_SCHEMA).parquet(known_path)
 
@@ -199,11 +199,10 @@ def return_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """What purchases earned after returns; returned units without a purchase go to a side table."""
-    root = T.workspace(spark, "settlement")
     settled = settlement.settle_returns(T.known(spark, data_dir))
-    S.publish_table(settled, f"{root}/settled")
-    stored = spark.read.schema(settled.schema).parquet(f"{root}/settled")
-    S.publish_table(settlement.returns_without_purchase(stored), f"{root}/returns_without_purchase")
+    path = publish_table(settled, T.stored_table(spark, data_dir, "settled_lines"))
+    stored = spark.read.schema(settled.schema).parquet(path)
+    publish_table(settlement.returns_without_purchase(stored), T.stored_table(spark, data_dir, "returns_without_purchase"))
     return settlement.net_purchases(stored)
 
 
@@ -319,9 +318,9 @@ def ltv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the invoice table (range-partitioned and sorted by invoice) and return it."""
-    path = T.workspace(spark, "invoices")
     table = orders.invoice_summary(T.sales(spark, data_dir))
-    S.publish_table(table.repartitionByRange("invoice").sortWithinPartitions("invoice"), path)
+    ordered = table.repartitionByRange("invoice").sortWithinPartitions("invoice")
+    path = publish_table(ordered, T.stored_table(spark, data_dir, "invoices"))
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -338,9 +337,8 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored product table and return it."""
-    path = T.workspace(spark, "products")
     table = products.product_dimension(T.sales(spark, data_dir))
-    S.publish_table(table, path)
+    path = publish_table(table, T.stored_table(spark, data_dir, "products"))
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -426,50 +424,81 @@ def approx_distinct_products_by_country(spark: SparkSession, data_dir: str) -> D
 
 
 def sales_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write clean sales partitioned by invoice month and return what is read back."""
-    path = T.workspace(spark, "sales_layout")
-    S.write_sales_layout(T.sales(spark, data_dir), path)
+    """Replace the stored sales partitioned by invoice month and return what is read back."""
+    path = S.write_sales_layout(T.sales(spark, data_dir), T.stored_table(spark, data_dir, "sales_by_month"))
     return S.read_sales_layout(spark, path)
 
 
+def batch_line_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the line feed by delivery batch and invoice month and return what is read back."""
+    root = T.stored_table(spark, data_dir, "lines_by_batch")
+    L.store_batches(T.line_feed(spark, data_dir), root)
+    return L.stored_lines(spark, root)
+
+
+def _fresh_line_store(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    L.store_batches(T.line_feed(spark, data_dir), f"{folder}/lines_by_batch")
+    return L.stored_lines(spark, f"{folder}/lines_by_batch")
+
+
 def sales_layout_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every delivered batch, in delivery order, to a month-partitioned sales store."""
+    """Apply every delivered batch, in delivery order, to a new month-partitioned sales store.
+
+    All batches are pending at first, so 25 are applied at a time to catch up.
+    """
     path = T.workspace(spark, "sales_layout_merge")
-    S.merge_batches_into_layout(
-        T.line_feed(spark, data_dir),
-        T.batches(spark, data_dir),
-        exclusion_terms(spark),
-        f"{path}/sales",
-        f"{path}/applied",
-    )
+    lines, batches = _fresh_line_store(spark, data_dir, path), T.batches(spark, data_dir)
+    S.merge_batches_into_layout(lines, batches, exclusion_terms(spark), f"{path}/sales", f"{path}/applied", batches_per_step=25)
     return S.read_sales_layout(spark, f"{path}/sales").select(*SALES_COLUMNS)
 
 
 def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the line feed batch by batch into fresh sales tables and return the loaded sales."""
+    """Load the line feed batch by batch, up to 100 at a time, into fresh sales tables and return the loaded sales."""
     state = T.workspace(spark, "incremental_sales")
-    I.incremental_load(
-        T.line_feed(spark, data_dir), T.batches(spark, data_dir), exclusion_terms(spark), state
-    )
+    lines = _fresh_line_store(spark, data_dir, state)
+    I.incremental_load(lines, T.batches(spark, data_dir), exclusion_terms(spark), state, batches_per_step=100)
     return I.loaded_sales(spark, state)
 
 
+def sales_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the till feed and the wholesale export into the sales table, and account for every line.
+
+    The tables stay from run to run: batches loaded before are skipped, so a rerun changes nothing.
+    Export rows that don't parse go to a quarantine table.
+    """
+    state = T.stored_table(spark, data_dir, "sales_load")
+    feed, exports, manifest = T.line_feed(spark, data_dir), T.exports(spark, data_dir), T.batches(spark, data_dir)
+    ids = feed.select("batch_id").union(exports.select("batch_id")).union(manifest.select("batch_id")).distinct()
+    batches = ids.join(manifest, "batch_id", "left")
+    loaded = I.loaded_batches(spark, state).select("batch_id")
+    if I.next_batches(spark, batches, state, 1):
+        parsed = X.parsed_exports(exports).withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
+        L.store_batches(feed.unionByName(parsed.select(*feed.columns)).join(loaded, "batch_id", "left_anti"), f"{state}/lines_by_batch")
+        rejects = publish_table(X.export_rejects(exports), f"{state}/quarantine")
+        rejected = spark.read.parquet(rejects).select("batch_id")
+        lines = L.stored_lines(spark, f"{state}/lines_by_batch")
+        I.incremental_load(lines, batches, exclusion_terms(spark), state, batches_per_step=100, rejected=rejected)
+    ledger = I.loaded_batches(spark, state).join(manifest.select("batch_id", "source"), "batch_id", "left")
+    return ledger.select("batch_id", "source", *I.LEDGER_COLUMNS).orderBy("batch_id")
+
+
 def clean_sales_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the till feed and the parsed wholesale export together; store and return it."""
-    root = T.workspace(spark, "combined_sales")
-    parsed = X.parse_invoice_exports(T.exports(spark, data_dir), quarantine_path=f"{root}/quarantine")
+    publish_table(X.export_rejects(T.exports(spark, data_dir)), T.stored_table(spark, data_dir, "export_quarantine"))
+    parsed = X.parsed_exports(T.exports(spark, data_dir))
     combined = T.raw_lines(spark, data_dir).unionByName(parsed.select(*RAW_COLUMNS))
-    S.publish_clean_tables(combined, exclusion_terms(spark), f"{root}/sales", f"{root}/customer_sales")
-    return spark.read.schema(SALES_SCHEMA).parquet(f"{root}/sales")
+    targets = (T.stored_table(spark, data_dir, name) for name in ("combined_sales", "combined_customer_sales"))
+    sales_path, _ = S.publish_clean_tables(combined, exclusion_terms(spark), *targets)
+    return spark.read.schema(SALES_SCHEMA).parquet(sales_path)
 
 
 def reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the clean tables and store all sixteen reports; one row per stored report."""
-    root = T.workspace(spark, "refresh")
+    root = T.stored_table(spark, data_dir, "refresh")
     return RF.refresh_reports(T.raw_lines(spark, data_dir), exclusion_terms(spark), root)
 
 
-def stream_daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with a seven-day lateness limit, judged line by line in arrival order."""
     return W.daily_revenue_with_lateness(T.line_feed(spark, data_dir), exclusion_terms(spark))
 
