@@ -1,16 +1,20 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
-Numbers, capitalised words and units of measure become typed placeholders, in benchmark items
-and documents alike.  Hashes of template windows are looked up in a table of all benchmark
-windows.  Windows of one item that follow each other in a document form a passage, and a
-passage counts if its slots are consistent: each value of the benchmark text always stands for
-the same value in the document.
+Numbers, names and units of measure become typed placeholders, in benchmark items and documents
+alike.  A name is a run of capitalised words, so a name of two words can stand for one of one.
+Hashes of template windows are looked up in a table of all benchmark windows.  Windows of one item
+that follow each other in a document form a passage, and a passage counts if its slots are
+consistent: each value of the benchmark text always stands for the same value in the document.
+
+Capitals tell nothing in a text that is all upper or all lower case.  So the plain words, with case
+folded, are looked up in the same way; their windows have no slots.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -51,84 +55,152 @@ def template_word(word: str) -> str:
     return NAME if bare[:1].isupper() else lower
 
 
-class _Templates(dict):
-    """Code of each word's template; codes of placeholders are small numbers."""
-
-    _SLOTS = {NUMBER: 1, NAME: 2, UNIT: 3}
-    LIMIT = 250_000
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > self.LIMIT:
-            self.clear()
-        form = template_word(word)
-        code = self._SLOTS.get(form) or xxhash.xxh3_64_intdigest(form.encode("utf-8", "surrogatepass")) | 4
-        self[word] = code
-        return code
+class _Words:
+    """Codes of words: of their template and of their plain form.
 
+    Words that the benchmark doesn't hold can't match it.  They share one code and aren't kept, so the
+    table stays small.
+    """
 
-def template_codes(words: list[str]) -> np.ndarray:
-    templates = kept_by_worker("templates", _Templates)
-    return np.fromiter(map(templates.__getitem__, words), np.uint64, len(words))
+    _SLOTS = {NUMBER: 1, NAME: 2, UNIT: 3}
+    OTHER = 4
+    LIMIT = 100_000
+
+    def __init__(self, vocabulary: frozenset[str] | None = None):
+        self.vocabulary = vocabulary
+        self.table: dict[str, int] = {}
+        # Row 0 is that of the other words.
+        self.codes = np.full((self.LIMIT + 1, 2), self.OTHER, np.uint64)
+
+    def _learn(self, word: str) -> int:
+        form, plain, code = template_word(word), word.strip(_PUNCTUATION).lower(), self.OTHER
+        if self.vocabulary is None or plain in self.vocabulary:
+            code = xxhash.xxh3_64_intdigest(plain.encode("utf-8", "surrogatepass")) | 8
+        template = self._SLOTS.get(form, code)
+        if template == code == self.OTHER:
+            return 0
+        if word not in self.table:
+            self.table[word] = len(self.table) + 1
+        self.codes[self.table[word]] = template, code
+        return self.table[word]
+
+    def codes_of(self, words: list[str]) -> np.ndarray:
+        """Two rows of codes, templates and plain words; placeholders have small numbers."""
+        codes = np.empty((2, len(words)), np.uint64)
+        for i in range(0, len(words), 50_000):
+            part = words[i : i + 50_000]
+            if len(self.table) + len(part) > self.LIMIT:
+                self.table.clear()
+            numbers = np.fromiter(map(self.table.get, part, repeat(-1)), np.int64, len(part))
+            known = self.vocabulary
+            for place in np.flatnonzero(numbers < 0).tolist():
+                word = part[place]
+                plain = known is not None and word.isalpha() and word.islower() and word not in known
+                numbers[place] = 0 if plain else self._learn(word)
+            codes[:, i : i + len(part)] = self.codes[numbers].T
+        return codes
+
+
+def _tokens(words: list[str], table: _Words) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Templates and plain words as codes, each with the place of its first word and the end of the text.
+
+    Capitalised words in a row are one name, unless punctuation divides them.
+    """
+    template, plain = table.codes_of(words)
+    name = template == _Words._SLOTS[NAME]
+    joined = np.flatnonzero(name[1:] & name[:-1]) + 1
+    joined = joined[[words[i - 1][-1] not in _PUNCTUATION for i in joined]]
+    first = np.delete(np.arange(len(words) + 1), joined)
+    return [(template[first[:-1]], first), (plain, np.arange(len(words) + 1))]
 
 
 class BenchmarkWindows:
-    """Template windows of benchmark items: sorted hashes with their item and place."""
+    """Windows of benchmark items, of templates and of plain words: sorted hashes with their item and place."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(key, text.split()) for key, text in items]
-        hashes, places = [], []
-        for number, (_, words) in enumerate(self.items):
-            if not words:
-                continue
-            codes = template_codes(words)
-            found = shingles(codes, WINDOW)
-            size = min(WINDOW, len(words))
-            literal = np.convolve(codes > 3, np.ones(size, int), "valid")
-            for place in np.flatnonzero(literal >= min(MIN_LITERAL, size)):
-                hashes.append(found[place])
-                places.append((number, int(place)))
-        order = np.argsort(np.array(hashes, np.uint64), kind="stable")
-        self.hashes = np.append(np.array(hashes, np.uint64)[order], np.uint64(0xFFFFFFFFFFFFFFFF))
-        self.places = [places[i] for i in order]
-        self.sizes = sorted({min(WINDOW, len(words)) for _, words in self.items if words})
-
-    def passages(self, words: list[str]) -> list[tuple[int, int, int]]:
-        """``(item key, first word, number of words)`` of each benchmark passage in a text."""
-        codes = template_codes(words)
-        runs: dict[tuple[int, int], list[int]] = {}
-        for size in self.sizes:
-            if size > len(words):
+        self.firsts, self.tables = [], []
+        plain = _Words()
+        tokens = [_tokens(words, plain) for _, words in self.items]
+        # Units are looked up as well, so that they keep their type.
+        self.vocabulary = UNITS.union(w.strip(_PUNCTUATION).lower() for _, words in self.items for w in words)
+        self.mark = xxhash.xxh3_64_intdigest("\n".join(sorted(self.vocabulary)).encode("utf-8", "surrogatepass"))
+        for form in range(2):
+            hashes, places = [np.empty(0, np.uint64)], []
+            for number, forms in enumerate(tokens):
+                codes, _ = forms[form]
+                if not len(codes):
+                    continue
+                found, size = shingles(codes, WINDOW), min(WINDOW, len(codes))
+                literal = np.convolve(codes > 3, np.ones(size, int), "valid")
+                telling = np.flatnonzero(literal >= min(MIN_LITERAL, size))
+                hashes.append(found[telling])
+                places += [(number, place, size) for place in telling.tolist()]
+            hashes = np.concatenate(hashes)
+            order = np.argsort(hashes, kind="stable")
+            self.firsts.append([forms[form][1] for forms in tokens])
+            sizes = sorted({size for _, _, size in places})
+            self.tables.append((np.append(hashes[order], np.uint64(0xFFFFFFFFFFFFFFFF)), [places[i] for i in order], sizes))
+
+    def _runs(self, form: int, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """``(item, begin, end, shift)`` in tokens for windows of one item that follow each other."""
+        hashes, places, sizes = self.tables[form]
+        runs: dict[tuple[int, int, int], list[int]] = {}
+        for size in sizes:
+            if size > len(codes):
                 continue
             found = shingles(codes, size)
-            at = np.searchsorted(self.hashes, found)
-            for place in np.flatnonzero(self.hashes[at] == found):
+            at = np.searchsorted(hashes, found)
+            for place in np.flatnonzero(hashes[at] == found):
                 first = int(at[place])
-                while self.hashes[first] == found[place] and first < len(self.places):
-                    item, start = self.places[first]
-                    if min(WINDOW, len(self.items[item][1])) == size:
-                        runs.setdefault((item, int(place) - start), []).append(start)
+                while hashes[first] == found[place] and first < len(places):
+                    item, start, length = places[first]
+                    if length == size:
+                        runs.setdefault((item, int(place) - start, size), []).append(start)
                     first += 1
-        result = []
-        for (item, shift), starts in runs.items():
-            key, text = self.items[item]
+        for (item, shift, size), starts in runs.items():
             starts = sorted(starts)
-            size = min(WINDOW, len(text))
             cuts = [0, *(i for i in range(1, len(starts)) if starts[i] > starts[i - 1] + size), len(starts)]
             for a, b in zip(cuts, cuts[1:]):
-                begin, end = starts[a], starts[b - 1] + size
-                if end - begin >= min(MIN_PASSAGE, len(text)) and _consistent(text[begin:end], words[begin + shift : end + shift]):
-                    result.append((key, begin + shift, end - begin))
-        return result
+                yield item, starts[a], starts[b - 1] + size, shift
+
+    def passages(self, words: list[str]) -> list[tuple[int, int, int]]:
+        """``(item key, first word, number of words)`` of each benchmark passage in a text.
+
+        What both forms find at the same words is one passage.
+        """
+        result: dict[int, list[tuple[int, int]]] = {}
+        table = kept_by_worker(("words", self.mark), lambda: _Words(self.vocabulary))
+        for form, (codes, first) in enumerate(_tokens(words, table)):
+            for item, begin, end, shift in self._runs(form, codes):
+                key, text = self.items[item]
+                ours, theirs = self.firsts[form][item][begin : end + 1], first[begin + shift : end + shift + 1]
+                if ours[-1] - ours[0] < min(MIN_PASSAGE, len(text)):
+                    continue
+                if form == 0 and not _consistent(_values(text, ours), _values(words, theirs)):
+                    continue
+                known, span = result.setdefault(key, []), (int(theirs[0]), int(theirs[-1]))
+                if not any(a < span[1] and span[0] < b for a, b in known):
+                    known.append(span)
+        return [(key, a, b - a) for key, spans in result.items() for a, b in spans]
+
+
+def _values(words: list[str], firsts: np.ndarray) -> list[str]:
+    return [" ".join(w.strip(_PUNCTUATION) for w in words[a:b]) for a, b in zip(firsts, firsts[1:])]
 
 
 def _consistent(item: list[str], text: list[str]) -> bool:
-    """Whether equal slot values of the item stand for equal values in the text."""
+    """Whether equal slot values of the item stand for equal values in the text.
+
+    A name at either end may go on outside the passage, so it isn't compared.
+    """
     values: dict[str, str] = {}
-    for ours, theirs in zip(item, text):
-        if template_word(ours) in (NUMBER, NAME, UNIT):
-            ours, theirs = ours.strip(_PUNCTUATION), theirs.strip(_PUNCTUATION)
-            if values.setdefault(ours, theirs) != theirs:
-                return False
+    for place, (ours, theirs) in enumerate(zip(item, text)):
+        form = template_word(ours)
+        if form == NAME and place in (0, len(item) - 1):
+            continue
+        if form in (NUMBER, NAME, UNIT) and values.setdefault(ours, theirs) != theirs:
+            return False
     return True
 
 
