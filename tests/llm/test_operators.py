@@ -210,6 +210,23 @@ def test_benchmark_questions_are_found_with_other_values(spark, documents, nothi
     assert decontamination.clean_documents(nothing, benchmark).columns == nothing.columns
 
 
+def test_benchmark_questions_are_found_in_other_case_and_with_longer_names(spark):
+    # Made up for the test.
+    question = "how many of the old stone bridges between Milan and the river were built before the war ended"
+    benchmark = spark.createDataFrame([(1, question), (2, "Which town lies north of Milan on the road from Milan to the lake and the hills")], "item_id long, text string")
+    texts = [
+        question.upper(),
+        question.lower(),
+        question.replace("Milan", "New York"),
+        "Which town lies north of New York on the road from New York to the lake and the hills",
+        "Which town lies north of New York on the road from Los Angeles to the lake and the hills",
+        "THE OLD STONE BRIDGES AND THE RIVER WERE BUILT BEFORE THE WAR",
+        "He asked us: Which town lies north of Milan on the road from Milan to the lake and the hills",
+    ]
+    found = decontamination.leaked_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert sorted({(r.doc_id, r.item_id) for r in found.collect()}) == [(0, 1), (1, 1), (2, 1), (3, 2), (6, 2)]
+
+
 def test_mixture_takes_each_source_to_its_target(documents, nothing):
     rows = mixture.mixture_plan(documents.drop("mix_size")).collect()
     assert len(rows) == len(_texts())
@@ -225,6 +242,10 @@ def test_mixture_takes_each_source_to_its_target(documents, nothing):
         targets[r.source] = r["mix_target"]
     for source, target in targets.items():
         assert abs(taken[source] - target) <= largest[source] / 2 + 1 and target <= 3 * sizes[source]
+        # No document outside the last pass over the source would bring it nearer to its target.
+        spare = [r["mix_size"] for r in rows if r.source == source and len(r["mix_copies"]) <= target // sizes[source]]
+        gap = target - taken[source]
+        assert all(abs(gap - size) > abs(gap) - 2 for size in spare) or abs(gap) <= 2
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     again = mixture.mixture_plan(documents.drop("mix_size").repartition(5)).collect()
     assert {r.doc_id: r["mix_copies"] for r in rows} == {r.doc_id: r["mix_copies"] for r in again}
@@ -236,6 +257,21 @@ def test_mixture_takes_each_source_to_its_target(documents, nothing):
     assert mixture.mixed_documents(nothing).count() == 0
 
 
+def test_sources_come_near_their_targets_and_the_mix_follows_the_schedule(spark):
+    # Made up for the test: documents of very different sizes.
+    rng = random.Random(3)
+    rows = [(i, "w " * int(1.5 ** rng.randrange(12)), rng.choice("abcdef")) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixture.mixture_plan(table).groupBy("source").agg(F.sum("mix_taken").alias("taken"), F.first("mix_target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 0.01 * r.target for r in found.collect())
+    mixed = mixture.mixed_documents(table).withColumn("part", F.spark_partition_id()).select("source", "text", "part").collect()
+    # Every part of the mix holds each source by its share.
+    shares = collections.defaultdict(collections.Counter)
+    for r in mixed:
+        shares[r.part][r.source] += len(r.text) // 2
+    assert len(shares) > 4 and all(len(s) == 6 for s in shares.values())
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     models = language_id.train(table.where(~language_id.held_out()))

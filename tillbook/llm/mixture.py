@@ -5,8 +5,9 @@ The schedule has a fixed number of slots.  Slot ``i`` stands at the fractional p
 point gets the slot, so any stretch of slots holds each source close to its share.  The
 documents of a source are shuffled by hash into one stream of words, repeated as often as
 its target needs, and dealt into as many equal blocks as the source has slots; the n-th slot
-of a source takes the documents that start in its n-th block.  Documents stay whole: the one
-in which the stream reaches the target is taken if that lands nearer to it than leaving it out.
+of a source takes the documents that start in its n-th block.  Documents stay whole.  The stream
+stops at the last document that ends before the target, and the gap that is left goes to the
+document, among those not reached, whose size comes nearest to it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.joins import bounded_broadcast
+from tillbook.functions.ordering import default_ranges
 from tillbook.llm.words import word_count
 from tillbook.plans.tables import table_path, workspace
 
@@ -73,6 +76,31 @@ def slot_schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
     return given.union(none).select("place", rank.cast("long").alias("rank"), "slot")
 
 
+def _gap_fillers(streams: DataFrame) -> DataFrame:
+    """Per source the document, by its start in the stream, that best fills the gap before the target.
+
+    Returns ``mix_place``, ``mix_last`` (the start) and ``mix_last_copy`` (the pass over the source in
+    which the target lies).  Sources whose gap is better left open have no row.
+    """
+    end = F.col("mix_start") + F.col("mix_size")
+    target = F.col("mix_limit") % F.col("mix_source_size")
+    reached = streams.where((F.col("mix_start") < target) & (target < end)).select(
+        "mix_place", F.col("mix_start").alias("reached"), (target - F.col("mix_start")).alias("gap")
+    )
+    miss = F.abs(F.col("mix_size") - F.col("gap"))
+    best = (
+        streams.join(reached, "mix_place")
+        .where("mix_start >= reached")
+        .groupBy("mix_place")
+        .agg(
+            F.min(F.struct(miss.alias("miss"), "mix_start")).alias("best"),
+            F.first("gap").alias("gap"),
+            F.first(F.expr("mix_limit div mix_source_size")).alias("mix_last_copy"),
+        )
+    )
+    return best.where("best.miss < gap").select("mix_place", F.col("best.mix_start").alias("mix_last"), "mix_last_copy")
+
+
 def mixture_plan(documents: DataFrame, slots: int = SLOTS, seed: int = 17) -> DataFrame:
     """Decide how often the mix takes each document of ``documents``.
 
@@ -80,8 +108,10 @@ def mixture_plan(documents: DataFrame, slots: int = SLOTS, seed: int = 17) -> Da
     ``mix_``: ``size`` (words), ``source_size``, ``target`` (words to take from the source),
     ``taken`` (words taken, repeats counted) and ``copies``, an array of ``(slot, words)`` with one
     entry per time that the document is taken.  Every copy is whole, so what a source gives differs
-    from its target by at most half of one document.  Documents without words are never taken.  NULL is a source of its own.  Repeated rows count each by themselves; which of two
-    equal rows comes first makes no difference.  Running it again gives the same plan.
+    from its target by the gap that no document fills, at most half of one document.  Documents
+    without words are never taken.  NULL is a source of its own.  Repeated rows count each by
+    themselves; which of two equal rows comes first makes no difference.  Running it again gives
+    the same plan.
     """
     spark = documents.sparkSession
     folder = workspace(spark, "mixture")
@@ -130,11 +160,17 @@ def mixture_plan(documents: DataFrame, slots: int = SLOTS, seed: int = 17) -> Da
         .withColumn("mix_limit", F.round("mix_target").cast("long"))
     )
 
+    streams = ["mix_place", "mix_start", "mix_size", "mix_limit", "mix_source_size"]
+    placed.where("mix_size > 0").select(*streams).write.parquet(f"{folder}/streams")
+    last = _gap_fillers(spark.read.parquet(f"{folder}/streams"))
+
     def words(copy: int):
         left = F.col("mix_limit") - F.col("mix_start") - copy * F.col("mix_source_size")
-        return F.when(2 * left >= F.col("mix_size"), F.col("mix_size")).otherwise(0).cast("long")
+        fills = (F.col("mix_last") == F.col("mix_start")) & (F.col("mix_last_copy") == copy)
+        return F.when((left >= F.col("mix_size")) | fills, F.col("mix_size")).otherwise(0).cast("long")
 
-    taken = placed
+    # One row per source, so that whole texts don't move for it.
+    taken = placed.join(bounded_broadcast(last), "mix_place", "left")
     for copy in range(MAX_REPEATS):
         rank = ((F.col("mix_start") + copy * F.col("mix_source_size")) / F.col("mix_limit") * F.col("mix_blocks")).cast("long")
         # At most SLOTS rows and one per source, whatever the size of the corpus.
@@ -162,11 +198,14 @@ def mixture_plan(documents: DataFrame, slots: int = SLOTS, seed: int = 17) -> Da
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: every document as often as its source's target asks for.
 
-    Returns the columns of ``documents``.
+    Returns the columns of ``documents``, in the order of the schedule: partitions and the rows in
+    them follow the slots, and the documents of one slot are shuffled.
     """
     names = [c if c in ("doc_id", "text", "source") else f"column_{i}" for i, c in enumerate(documents.columns)]
-    rows = mixture_plan(documents.toDF(*names)).select("*", F.explode("mix_copies").alias("mix_copy"))
-    return rows.select(*names).toDF(*documents.columns)
+    rows = mixture_plan(documents.toDF(*names)).select(*names, F.explode("mix_copies.slot").alias("mix_slot"))
+    rows = rows.withColumn("mix_order", F.xxhash64("doc_id", "mix_slot"))
+    ordered = rows.repartitionByRange(default_ranges(documents), "mix_slot", "mix_order").sortWithinPartitions("mix_slot", "mix_order")
+    return ordered.select(*names).toDF(*documents.columns)
 
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
