@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tillbook.llm.words import kept_by_worker
 
 # The chunk table starts afresh beyond this many entries, which bounds a worker's memory.
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 500_000
 
 # White space beyond ASCII, as UTF-8.
 _WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
