@@ -39,6 +39,8 @@ def kept_by_worker(name: Hashable, build: Callable[[], Any]) -> Any:
     """
     if name not in _kept:
         _kept.clear()
+        # Arrow holds on to the buffers of the operator before.
+        pa.default_memory_pool().release_unused()
         _kept[name] = build()
     return _kept[name]
 
