@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("invoice_lines", "invoice_exports", "invoice_batches", "return_notes")
+TABLES = ("invoice_lines", "invoice_exports", "invoice_batches", "return_notes", "product_revisions")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numeric import sum_exact
@@ -12,6 +12,7 @@ from tillbook.functions.ordering import POSITION, RANGE, running, with_global_po
 from tillbook.functions.scalars import with_scalars
 from tillbook.functions.time import month_start
 from tillbook.operators.cleaning import CLEAN_SALES_CTE
+from tillbook.session import checkpoint_dir
 
 
 def product_dimension(sales: DataFrame) -> DataFrame:
@@ -233,20 +234,55 @@ def association_rules_pairs(
     )
 
 
-def approx_top_products_by_quantity(sales: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` products with the largest net units.
+def _bucket(row: Column, width: int) -> Column:
+    """Bucket of a product in one row of the unit summary; each row hashes differently."""
+    return F.pmod(F.xxhash64("description", row), F.lit(width)).cast("int")
 
-    Net units can be negative (returns), which rules out heavy-hitter sketches
-    that assume positive weights; the per-product partial aggregate is bounded
-    by the catalogue, and Spark merges it before the shuffle, so the summary is
-    exact and still of bounded size per task.
+
+def unit_summary(lines: DataFrame, rows: int = 3, width: int = 1 << 16) -> DataFrame:
+    """Units sold, returns left out, per hash bucket of the product, in ``rows`` independent hashings.
+
+    The summary has at most ``rows * width`` counters however many products there are, and
+    summaries of parts of the lines add up.  Returned units only lower a product's total, so the
+    smallest of its counters is never below its net units.
     """
-    return (
-        sales.groupBy(F.col("description").alias("product_name"))
-        .agg(F.sum("quantity").cast("long").alias("total_quantity"))
-        .orderBy(F.col("total_quantity").desc(), "product_name")
-        .limit(n)
-    )
+    places = F.explode(F.array(*(F.struct(F.lit(r).alias("row"), _bucket(F.lit(r), width).alias("bucket")) for r in range(rows))))
+    sold = lines.where(F.col("quantity") > 0).select("quantity", places.alias("_at"))
+    return sold.groupBy("_at.row", "_at.bucket").agg(F.sum("quantity").alias("most"))
+
+
+def _net_units(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(F.col("description").alias("product_name")).agg(F.sum("quantity").cast("long").alias("total_quantity"))
+
+
+def approx_top_products_by_quantity(sales: DataFrame, n: int = 10, rows: int = 3, width: int = 1 << 16) -> DataFrame:
+    """The ``n`` products with the largest net units, found through a summary of fixed size.
+
+    1. ``unit_summary`` bounds every product's net units from above.
+    2. The exact totals of the products in the fullest ``2 * n`` buckets give a floor: the ``n``-th
+       largest of them is not above the true ``n``-th largest total.
+    3. Only products whose counters all reach the floor can be among the ``n``; they are counted exactly.
+
+    Totals are therefore exact.  The tasks hold counters and totals of products near the top, not
+    of the whole catalogue, as long as the ``n``-th total is large against what the small products
+    in a bucket sell together; a larger ``width`` keeps that so.  With fewer than ``n`` products, all count.
+    """
+    checkpoint_dir(sales.sparkSession)
+    lines = sales.select("description", "quantity").checkpoint(eager=True)
+    summary = unit_summary(lines, rows, width).checkpoint(eager=True)
+
+    def inside(found: DataFrame, row: int, buckets: DataFrame) -> DataFrame:
+        # At most ``width`` buckets.
+        return found.withColumn("bucket", _bucket(F.lit(row), width)).join(F.broadcast(buckets), "bucket", "left_semi").drop("bucket")
+
+    fullest = summary.where("row = 0").orderBy(F.desc("most"), "bucket").limit(2 * n).select("bucket")
+    first = _net_units(inside(lines, 0, fullest)).orderBy(F.desc("total_quantity")).limit(n).collect()
+    near_top = lines
+    if len(first) == n and first[-1].total_quantity > 0:
+        for row in range(rows):
+            reached = summary.where((F.col("row") == row) & (F.col("most") >= first[-1].total_quantity)).select("bucket")
+            near_top = inside(near_top, row, reached)
+    return _net_units(near_top).orderBy(F.col("total_quantity").desc(), "product_name").limit(n)
 
 
 def basket_size_distribution(sales: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Where the input tables live and where jobs write their own tables.
 
 A data folder holds one Parquet dataset per table: ``invoice_lines.parquet``,
-``invoice_exports.parquet``, ``invoice_batches.parquet`` and ``return_notes.parquet``.
+``invoice_exports.parquet``, ``invoice_batches.parquet``, ``return_notes.parquet`` and
+``product_revisions.parquet``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_sales, customer_sales
-from tillbook.schema import RETURN_NOTE_SCHEMA
+from tillbook.schema import RETURN_NOTE_SCHEMA, REVISION_SCHEMA
 from tillbook.session import checkpoint_dir
 from tillbook.sources.batches import batch_manifest
 from tillbook.sources.exclusion import exclusion_terms
@@ -23,6 +24,7 @@ LINES = "invoice_lines"
 EXPORTS = "invoice_exports"
 BATCHES = "invoice_batches"
 NOTES = "return_notes"
+REVISIONS = "product_revisions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,6 +51,10 @@ def return_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RETURN_NOTE_SCHEMA).parquet(table_path(data_dir, NOTES))
 
 
+def product_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(REVISION_SCHEMA).parquet(table_path(data_dir, REVISIONS))
+
+
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales computed from the data folder's invoice lines."""
     return clean_sales(raw_lines(spark, data_dir), exclusion_terms(spark))

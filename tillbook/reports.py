@@ -1,8 +1,8 @@
 """Ready-to-run reports: each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is a folder holding ``invoice_lines.parquet``,
-``invoice_exports.parquet``, ``invoice_batches.parquet`` and ``return_notes.parquet``.  Every report
-starts from those tables and cleans them itself, so it can run on its own;
+``invoice_exports.parquet``, ``invoice_batches.parquet``, ``return_notes.parquet`` and
+``product_revisions.parquet``.  Every report starts from those tables and cleans them itself, so it can run on its own;
 ``tillbook.plans.refresh.refresh_reports`` builds the clean tables once and
 stores every report in one run instead.
 """
@@ -17,8 +17,10 @@ from tillbook.operators import (
     cohorts,
     customers,
     ltv,
+    margins,
     orders,
     products,
+    profiles,
     quality,
     rankings,
     return_reasons,
@@ -32,10 +34,12 @@ from tillbook.models import churn as M_churn
 from tillbook.models import clusters as M_clusters
 from tillbook.models import forecast as M_forecast
 from tillbook.models import recommend as M_recommend
+from tillbook.plans import expiry as E
 from tillbook.plans import history as H
 from tillbook.plans import incremental as I
 from tillbook.plans import line_store as L
 from tillbook.plans import refresh as RF
+from tillbook.plans import release as RL
 from tillbook.plans import storage as S
 from tillbook.plans import tables as T
 from tillbook.plans.replace import publish_table
@@ -342,6 +346,18 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def costed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored sales with their costs and return them; lines without a known cost also go to a table of their own."""
+    table = margins.costed_sales(T.sales(spark, data_dir), T.product_revisions(spark, data_dir))
+    stored = spark.read.schema(table.schema).parquet(publish_table(table, T.stored_table(spark, data_dir, "costed_sales")))
+    publish_table(stored.where(F.col("unit_cost").isNull()), T.stored_table(spark, data_dir, "sales_without_cost"))
+    return stored
+
+
+def margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return margins.margin_by_category(margins.costed_sales(T.sales(spark, data_dir), T.product_revisions(spark, data_dir)))
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_abc_classes(T.sales(spark, data_dir))
 
@@ -404,6 +420,16 @@ def customer_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_reactivation(T.known(spark, data_dir))
 
 
+def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored customer table, built from newly stored clean tables, and return it."""
+    table = profiles.customer_dimension(customer_sales(spark, data_dir))
+    return spark.read.schema(table.schema).parquet(publish_table(table, T.stored_table(spark, data_dir, "customers")))
+
+
+def customer_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.customer_month_history(T.known(spark, data_dir))
+
+
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all known-customer lines into a stored country history and return it."""
     path = T.workspace(spark, "country_history")
@@ -441,6 +467,23 @@ def _fresh_line_store(spark: SparkSession, data_dir: str, folder: str) -> DataFr
     return L.stored_lines(spark, f"{folder}/lines_by_batch")
 
 
+def sales_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales, customer and product tables together and describe the release that readers now see."""
+    root = T.stored_table(spark, data_dir, "release")
+    RL.publish_release(T.raw_lines(spark, data_dir), exclusion_terms(spark), root)
+    return RL.release_summary(RL.read_release(spark, root))
+
+
+def customer_data_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean tables, remove the ids of long-inactive customers from them and return the stored sales.
+
+    These tables are kept apart from those of ``clean_sales``, which hold every customer id.
+    """
+    targets = [T.stored_table(spark, data_dir, name) for name in ("retained_sales", "retained_customer_sales")]
+    S.publish_clean_tables(T.raw_lines(spark, data_dir), exclusion_terms(spark), *targets)
+    return spark.read.schema(SALES_SCHEMA).parquet(E.expire_customers(spark, *targets))
+
+
 def sales_layout_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every delivered batch, in delivery order, to a new month-partitioned sales store.
 

@@ -83,6 +83,18 @@ RETURN_NOTE_SCHEMA = StructType(
     ]
 )
 
+# The product master as a history: a row holds from ``valid_from`` until the product's next row.
+REVISION_SCHEMA = StructType(
+    [
+        StructField("revision_id", LongType()),
+        StructField("stockcode", StringType()),
+        StructField("valid_from", TimestampNTZType()),
+        StructField("department", StringType()),
+        StructField("category", StringType()),
+        StructField("unit_cost", DecimalType(12, 3)),
+    ]
+)
+
 AMOUNT_TYPE = DecimalType(23, 3)
 SUM_TYPE = "decimal(38,3)"
 
