@@ -5,6 +5,7 @@ A word is a maximal run of characters other than space and U+0009 to U+000D.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterator
 from typing import Any
 
@@ -39,8 +40,11 @@ def kept_by_worker(name: Hashable, build: Callable[[], Any]) -> Any:
     """
     if name not in _kept:
         _kept.clear()
-        # Arrow holds on to the buffers of the operator before.
+        # Arrow and the C library hold on to the memory of the operator before.
         pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
         _kept[name] = build()
     return _kept[name]
 
