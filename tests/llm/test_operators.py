@@ -310,6 +310,15 @@ def test_rare_languages_have_rejection_limits(spark):
     assert np.isfinite(language_id.train(spark.createDataFrame(rows, "text string, lang string")).limits).all()
 
 
+def test_rejection_limit_covers_all_labelled_texts(spark):
+    # Made up for the test: one language whose texts differ widely in how usual they are.
+    rng = random.Random(3)
+    texts = [_prose(rng, 6) + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=i % 40)) for i in range(3000)]
+    models = language_id.train(spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string"))
+    entropies = models.cross_entropies(texts)[0][:, 0]
+    assert models.limits[0] - 1 == pytest.approx(np.quantile(entropies, 0.99, method="inverted_cdf"), abs=0.0011)
+
+
 def test_language_models_without_labels(documents, nothing):
     assert language_id.train(nothing) is None
     assert {r.lang_pred for r in language_id.predict_language(documents, None).collect()} == {"und"}

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.words import kept_by_worker, mix, send_small_batches, text_blocks
@@ -29,8 +29,8 @@ ORDER = 4
 UNKNOWN = "und"
 # Models with more values (n-grams times languages) than this stay in tables.
 MAX_VALUES = 5_000_000
-# Labelled texts of each language that set its rejection limit.
-CALIBRATION_ROWS = 1_000
+# Cross-entropies are counted in steps of this size for the rejection limits.
+_ENTROPY_STEP = 0.001
 _PAD, _SPACE = 1, 32
 _BUFFER = 2_000_000
 
@@ -297,18 +297,18 @@ def store_models(languages: list[str], counts: DataFrame) -> StoredModels:
     return StoredModels(languages, folder, floor, np.full(len(languages), np.inf))
 
 
-def calibration_texts(rows: DataFrame, different: dict[str, int]) -> DataFrame:
-    """Up to ``CALIBRATION_ROWS`` different texts of each language, those with the smallest hashes.
+def _rejection_limits(scored: DataFrame, languages: list[str]) -> np.ndarray:
+    """What 99 % of a language's labelled texts stay within, and a margin, from ``language`` and ``entropy`` of each text.
 
-    ``different`` has about how many each language has.  Only a range of hashes that twice as many
-    texts as needed fall into is sorted.
+    The texts are counted by cross-entropy, so what leaves Spark doesn't grow with their number.
     """
-    highest = {x: min(int((4 * CALIBRATION_ROWS / max(n, 1) - 1) * 2**63), 2**63 - 1) for x, n in different.items()}
-    limits = F.create_map(*(F.lit(x).cast(kind) for pair in highest.items() for x, kind in zip(pair, ("string", "long"))))
-    hashed = rows.withColumn("sample_hash", F.xxhash64("text", "lang"))
-    near = hashed.where(F.col("sample_hash") <= F.try_element_at(limits, F.col("lang"))).dropDuplicates(["sample_hash"])
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("sample_hash"))
-    return near.withColumn("sample_place", place).where(F.col("sample_place") <= CALIBRATION_ROWS).select("text", "lang")
+    steps = F.ceil(F.col("entropy") / _ENTROPY_STEP).alias("steps")
+    counts: pd.DataFrame = scored.groupBy("language", steps).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    limits = np.full(len(languages), np.inf)
+    for language, own in counts.sort_values("steps").groupby("language"):
+        within = own["n"].cumsum() >= 0.99 * own["n"].sum()
+        limits[language] = own["steps"][within].iloc[0] * _ENTROPY_STEP + 1.0
+    return limits
 
 
 def train(labelled: DataFrame, max_values: int = MAX_VALUES) -> LanguageModels | StoredModels | None:
@@ -316,15 +316,14 @@ def train(labelled: DataFrame, max_values: int = MAX_VALUES) -> LanguageModels |
 
     Rows without a language are left out; NULL texts add nothing.  The n-gram counts are
     gathered over all rows, and the models keep every n-gram: in memory up to ``max_values`` values,
-    else in tables.  Each rejection limit comes from ``calibration_texts``.  Returns None if no row has a language and a letter.
+    else in tables.  The rejection limit of a language comes from all its rows.  Returns None if no row has a language and a letter.
     """
     spark = labelled.sparkSession
     send_small_batches(spark)
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     rows = rows.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
     # One row per language.
-    different = {r[0]: r[1] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect()}
-    languages = sorted(different)
+    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
     path = workspace(spark, "language_id")
     rows.mapInArrow(_gram_counts(languages), "language int, gram long, n long").groupBy("language", "gram").agg(
         F.sum("n").alias("n")
@@ -333,22 +332,19 @@ def train(labelled: DataFrame, max_values: int = MAX_VALUES) -> LanguageModels |
     pairs = table.count()
     if not pairs:
         return None
-    sample = calibration_texts(rows, different)
     if pairs * len(languages) > max_values:
         models = store_models(languages, table)
         number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-        own = sample.select(_text_key("text").alias("text_key"), number.alias("language"))
-        scored = own.join(models.cross_entropies(sample), "text_key").select("language", F.expr("entropies[language]").alias("entropy"))
+        own = rows.select(_text_key("text").alias("text_key"), number.alias("language"))
+        scored = own.join(models.cross_entropies(rows), "text_key").select("language", F.expr("entropies[language]").alias("entropy"))
     else:
         found: pd.DataFrame = table.toPandas()
         grams, at = np.unique(found["gram"].to_numpy().view(np.uint64), return_inverse=True)
         counts = np.zeros((len(grams), len(languages)))
         counts[at, found["language"]] = found["n"]
         models = kneser_ney(languages, grams, counts)
-        scored = sample.mapInArrow(_own_entropy(models), "language int, entropy double")
-    scored = scored.toPandas()
-    for language, own in scored.groupby("language")["entropy"]:
-        models.limits[language] = own.quantile(0.99) + 1.0
+        scored = rows.mapInArrow(_own_entropy(models), "language int, entropy double")
+    models.limits = _rejection_limits(scored, languages)
     return models
 
 
