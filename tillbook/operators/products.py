@@ -7,11 +7,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.joins import bounded_broadcast
 from tillbook.functions.numeric import sum_exact
 from tillbook.functions.ordering import POSITION, RANGE, running, with_global_position
 from tillbook.functions.scalars import with_scalars
 from tillbook.functions.time import month_start
 from tillbook.operators.cleaning import CLEAN_SALES_CTE
+from tillbook.plans.tables import stored_once
 from tillbook.session import checkpoint_dir
 
 
@@ -128,24 +130,27 @@ def price_changes(sales: DataFrame) -> DataFrame:
 
 
 def _baskets(sales: DataFrame) -> DataFrame:
-    """Distinct (invoice, product) pairs of non-return lines; a product is its description."""
-    return (
-        sales.where(F.col("is_return") == 0)
-        .select("invoice", F.col("description").alias("product"))
-        .distinct()
-    )
+    """Distinct (invoice, product) pairs of non-return lines, stored; a product is its description."""
+    items = sales.where(F.col("is_return") == 0).select("invoice", F.col("description").alias("product"))
+    return stored_once(items.distinct(), "baskets")
 
 
-def _pair_counts(items: DataFrame) -> DataFrame:
-    """Invoices holding both products, for each unordered pair (a < b) inside ``items``."""
-    a = items.select("invoice", F.col("product").alias("product_a"))
-    b = items.select("invoice", F.col("product").alias("product_b"))
-    return (
-        a.join(b, "invoice")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("n_invoices"))
-    )
+def _pair_counts(baskets: DataFrame, products: DataFrame) -> DataFrame:
+    """Invoices holding both products, for each unordered pair (a < b) of ``products``.
+
+    Products are numbered by name, so that an invoice is a short list of numbers and a pair two of them.
+    """
+    numbered = with_global_position(products.select("product"), [F.col("product").asc()]).select("product", POSITION)
+    names = bounded_broadcast(numbered)
+    invoices = baskets.join(names, "product").groupBy("invoice").agg(F.array_sort(F.collect_list(POSITION)).alias("_items"))
+    firsts = invoices.select("_items", F.posexplode("_items").alias("_at", "_a"))
+    pairs = firsts.select("_a", F.explode(F.slice("_items", F.col("_at") + 2, F.size("_items"))).alias("_b"))
+    counts = pairs.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("n_invoices"))
+
+    def named(side: str) -> DataFrame:
+        return bounded_broadcast(numbered.select(F.col(POSITION).alias(f"_{side}"), F.col("product").alias(f"product_{side}")))
+
+    return counts.join(named("a"), "_a").join(named("b"), "_b").select("product_a", "product_b", "n_invoices")
 
 
 def product_pair_counts(sales: DataFrame, n: int = 100, probe_products: int = 200) -> DataFrame:
@@ -162,9 +167,8 @@ def product_pair_counts(sales: DataFrame, n: int = 100, probe_products: int = 20
     n_baskets = baskets.agg(F.count_distinct("invoice").alias("_baskets"))
 
     probe = item_counts.orderBy(F.col("_n_item").desc(), "product").limit(probe_products)
-    probe_items = baskets.join(F.broadcast(probe.select("product")), "product")
     best_probe_pairs = (
-        _pair_counts(probe_items)
+        _pair_counts(baskets, probe)
         .orderBy(F.col("n_invoices").desc(), "product_a", "product_b")
         .limit(n)
     )
@@ -174,7 +178,7 @@ def product_pair_counts(sales: DataFrame, n: int = 100, probe_products: int = 20
     )
     candidates = with_scalars(item_counts, bound).where(F.col("_n_item") >= F.col("_bound"))
     candidates = candidates.select("product")
-    pairs = _pair_counts(baskets.join(candidates, "product"))
+    pairs = _pair_counts(baskets, candidates)
     top = pairs.orderBy(F.col("n_invoices").desc(), "product_a", "product_b").limit(n)
     return (
         with_scalars(top, n_baskets)
@@ -202,7 +206,7 @@ def association_rules_pairs(
     frequent = with_scalars(items, n_baskets).where(
         (F.col("_n_item") / F.col("_N")) >= min_support
     )
-    pairs = _pair_counts(baskets.join(frequent.select("product"), "product"))
+    pairs = stored_once(_pair_counts(baskets, frequent), "product_pairs")
     both_ways = pairs.select(
         F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "n_invoices"
     ).unionByName(
