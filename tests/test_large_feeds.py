@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tillbook.models.churn import churn_risk_scores
 from tillbook.operators import products
 from tillbook.schema import SALES_SCHEMA
 
@@ -37,7 +38,7 @@ def _plan(df, capsys):
 
 @pytest.mark.parametrize(
     "job, rows",
-    [(products.association_rules_pairs, 12)],
+    [(products.association_rules_pairs, 12), (churn_risk_scores, 4)],
 )
 def test_sales_are_computed_once(spark, capsys, job, rows):
     found = job(_lines(spark, SALES_SCHEMA))

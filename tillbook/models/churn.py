@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.scalars import with_scalars
 from tillbook.functions.time import MICROS_PER_DAY, elapsed_micros
 from tillbook.operators.cleaning import purchases
+from tillbook.plans.tables import stored_once
 
 HORIZON_DAYS = 90
 FEATURES = ["recency_days", "tenure_days", "orders", "log_spend", "log_order_value", "products", "orders_last_90"]
@@ -104,7 +105,9 @@ def score(models, features: DataFrame) -> DataFrame:
 
 def churn_risk_scores(known: DataFrame) -> DataFrame:
     """Per known customer: features at the latest purchase, churn probability and risk band."""
-    models = fit_churn_model(training_examples(known))
+    columns = ["customerid", "invoice", "invoicedate", "stockcode", "totalamount", "is_return"]
+    known = stored_once(known.select(*columns), "churn_lines")
+    models = fit_churn_model(stored_once(training_examples(known), "churn_examples"))
     scored = score(models, current_behaviour(known))
     p = F.col("churn_probability")
     band = F.when(p >= 0.7, "high").when(p >= 0.4, "medium").otherwise("low")
