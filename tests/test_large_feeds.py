@@ -38,7 +38,7 @@ def _plan(df, capsys):
 
 @pytest.mark.parametrize(
     "job, rows",
-    [(products.association_rules_pairs, 12), (churn_risk_scores, 4)],
+    [(products.product_pair_counts, 6), (products.association_rules_pairs, 12), (churn_risk_scores, 4)],
 )
 def test_sales_are_computed_once(spark, capsys, job, rows):
     found = job(_lines(spark, SALES_SCHEMA))
