@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.models.churn import churn_risk_scores
-from tillbook.operators import products
-from tillbook.schema import SALES_SCHEMA
+from tillbook.operators import cleaning, products
+from tillbook.schema import LINE_FEED_SCHEMA, SALES_SCHEMA
 
 
 def _lines(spark, schema):
@@ -36,6 +36,14 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
+def test_large_feeds_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 2)
+    feed = _lines(spark, LINE_FEED_SCHEMA)
+    gathered = cleaning.gather_equal_lines(feed.union(feed))
+    assert gathered.rdd.getNumPartitions() == 32
+    assert cleaning.dedup_lines(gathered).count() == 32
+
+
 @pytest.mark.parametrize(
     "job, rows",
     [(products.product_pair_counts, 6), (products.association_rules_pairs, 12), (churn_risk_scores, 4)],
