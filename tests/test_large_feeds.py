@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.models.churn import churn_risk_scores
-from tillbook.operators import cleaning, products
+from tillbook.operators import cleaning, products, quality
 from tillbook.schema import LINE_FEED_SCHEMA, SALES_SCHEMA
 
 
@@ -36,6 +36,14 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
+@pytest.mark.parametrize("report", [quality.batch_quality_metrics])
+def test_lines_are_shuffled_before_they_are_grouped(spark, capsys, report):
+    feed = _lines(spark, LINE_FEED_SCHEMA)
+    # The plan is printed from its last step to its first: nothing groups lines after "Exchange".
+    first_steps = _plan(report(feed.union(feed)), capsys).rpartition("Exchange")[2]
+    assert "country" in first_steps and "Aggregate" not in first_steps
+
+
 def test_large_feeds_get_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "LINES_PER_TASK", 2)
     feed = _lines(spark, LINE_FEED_SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, elapsed_micros, month_start
+from tillbook.operators.cleaning import gather_equal_lines
 from tillbook.schema import RAW_COLUMNS
 
 
@@ -53,7 +54,7 @@ def batch_quality_metrics(feed: DataFrame) -> DataFrame:
     every flag, so the second aggregation weighs each group by its copies and
     gets the within-batch duplicate count for free.
     """
-    groups = feed.groupBy("batch_id", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = gather_equal_lines(feed).groupBy("batch_id", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     c = F.col("_copies")
 
     def weighted(cond):
