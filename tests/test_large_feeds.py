@@ -36,7 +36,7 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("report", [quality.batch_quality_metrics])
+@pytest.mark.parametrize("report", [cleaning.duplicate_lines_report, quality.batch_quality_metrics])
 def test_lines_are_shuffled_before_they_are_grouped(spark, capsys, report):
     feed = _lines(spark, LINE_FEED_SCHEMA)
     # The plan is printed from its last step to its first: nothing groups lines after "Exchange".
