@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tillbook.models.anomalies import invoice_anomaly_flags
 from tillbook.models.churn import churn_risk_scores
 from tillbook.operators import cleaning, products, quality
 from tillbook.schema import LINE_FEED_SCHEMA, SALES_SCHEMA
@@ -54,7 +55,7 @@ def test_large_feeds_get_more_tasks(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     "job, rows",
-    [(products.product_pair_counts, 6), (products.association_rules_pairs, 12), (churn_risk_scores, 4)],
+    [(products.product_pair_counts, 6), (products.association_rules_pairs, 12), (churn_risk_scores, 4), (invoice_anomaly_flags, 8)],
 )
 def test_sales_are_computed_once(spark, capsys, job, rows):
     found = job(_lines(spark, SALES_SCHEMA))

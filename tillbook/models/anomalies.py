@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import title_case
+from tillbook.plans.tables import stored_once
 
 
 def invoice_measures(sales: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def _z(m: str, prefix: str) -> Column:
 
 def invoice_anomaly_flags(sales: DataFrame, z_limit: float = 3.0, min_invoices: int = 5) -> DataFrame:
     """Every invoice with its z-scores and flags; ``is_anomaly`` when any flag is raised."""
-    inv = invoice_measures(sales)
+    inv = stored_once(invoice_measures(sales), "invoice_measures")
     measures = ["invoice_value", "n_lines", "return_share"]
     by_customer = _norms(inv, "customerid", measures, "c")
     by_country = _norms(inv, "country_name", measures, "k")
