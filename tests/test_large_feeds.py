@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.models.anomalies import invoice_anomaly_flags
 from tillbook.models.churn import churn_risk_scores
 from tillbook.operators import cleaning, products, quality
+from tillbook.plans import expiry
+from tillbook.plans.replace import publish_table
+from tillbook.plans.tables import workspace
 from tillbook.schema import LINE_FEED_SCHEMA, SALES_SCHEMA
 
 
@@ -62,3 +65,14 @@ def test_sales_are_computed_once(spark, capsys, job, rows):
     plan = _plan(found, capsys)
     assert "ExistingRDD[invoice" not in plan and "LocalTableScan" not in plan
     assert found.count() == rows
+
+
+def test_expired_customers_are_looked_up_once(spark, monkeypatch):
+    lookups, look_up = [], expiry.expired_customers
+    monkeypatch.setattr(expiry, "expired_customers", lambda *args: lookups.append(args) or look_up(*args))
+    root = workspace(spark, "expiry_once")
+    sales = _lines(spark, SALES_SCHEMA)
+    publish_table(sales, f"{root}/sales")
+    path = expiry.expire_customers(spark, f"{root}/sales", f"{root}/known", days=100)
+    assert len(lookups) == 1
+    assert spark.read.parquet(path).where("customerid IS NULL").count() == 8

@@ -10,6 +10,7 @@ from tillbook.functions.scalars import with_scalars
 from tillbook.operators.cleaning import CLEAN_SALES_CTE, customer_sales
 from tillbook.plans.replace import PLACES, current_path, publish_table
 from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
+from tillbook.session import checkpoint_dir
 
 INACTIVE_DAYS = 730
 
@@ -27,7 +28,9 @@ def expired_customers(sales: DataFrame, days: int = INACTIVE_DAYS) -> DataFrame:
 
 def without_expired_ids(sales: DataFrame, days: int = INACTIVE_DAYS) -> DataFrame:
     """All sales lines, with a NULL ``customerid`` on every line of an expired customer."""
-    expired = bounded_broadcast(expired_customers(sales, days).withColumn("_expired", F.lit(True)))
+    checkpoint_dir(sales.sparkSession)
+    # Found once: both the size check and the join use them.
+    expired = bounded_broadcast(expired_customers(sales, days).withColumn("_expired", F.lit(True)).checkpoint(eager=True))
     # Anonymous lines stay out of the join: they would all meet in one task.
     known = customer_sales(sales).join(expired, "customerid", "left")
     kept = known.withColumn("customerid", F.when(F.col("_expired").isNull(), F.col("customerid")))
@@ -39,12 +42,14 @@ def expire_customers(spark: SparkSession, sales_target: str, known_target: str,
 
     ``known_target`` loses the lines of these customers.  A stored table keeps its former version, so
     both tables are written as often as they have versions: afterwards none holds an expired
-    id.  A run that stops halfway is completed by the next one, which changes nothing otherwise.
+    id.  The ids are looked up for the first version only, and the others are copies of it.  A run that stops
+    halfway is completed by the next one, which changes nothing otherwise.
     """
+    rows = without_expired_ids(spark.read.schema(SALES_SCHEMA).parquet(current_path(spark, sales_target)), days)
     for _ in PLACES:
-        stored = spark.read.schema(SALES_SCHEMA).parquet(current_path(spark, sales_target))
-        path = publish_table(without_expired_ids(stored, days), sales_target)
-        publish_table(customer_sales(spark.read.schema(SALES_SCHEMA).parquet(path)), known_target)
+        path = publish_table(rows, sales_target)
+        rows = spark.read.schema(SALES_SCHEMA).parquet(path)
+        publish_table(customer_sales(rows), known_target)
     return path
 
 
