@@ -1,15 +1,18 @@
 """What keeps jobs on large feeds cheap: one shuffle of the lines, and shared steps that run once.  All lines are made up for the tests."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tillbook.models.anomalies import invoice_anomaly_flags
 from tillbook.models.churn import churn_risk_scores
-from tillbook.operators import cleaning, products, quality
+from tillbook.operators import cleaning, margins, products, quality
 from tillbook.plans import expiry
 from tillbook.plans.replace import publish_table
 from tillbook.plans.tables import workspace
-from tillbook.schema import LINE_FEED_SCHEMA, SALES_SCHEMA
+from tillbook.schema import LINE_FEED_SCHEMA, REVISION_SCHEMA, SALES_SCHEMA
 
 
 def _lines(spark, schema):
@@ -67,6 +70,14 @@ def test_sales_are_computed_once(spark, capsys, job, rows):
     assert found.count() == rows
 
 
+def test_costing_reads_the_sales_once(spark, capsys):
+    revisions = spark.createDataFrame([(1, "1", datetime(2022, 1, 1), "Home", "Mugs", Decimal(1))], REVISION_SCHEMA)
+    sales = _lines(spark, SALES_SCHEMA)
+    costed = margins.costed_sales(sales, revisions, dated=sales)
+    assert _plan(costed, capsys).count("ExistingRDD[invoice") == 1
+    assert costed.where("unit_cost = 1").count() == 8
+
+
 def test_expired_customers_are_looked_up_once(spark, monkeypatch):
     lookups, look_up = [], expiry.expired_customers
     monkeypatch.setattr(expiry, "expired_customers", lambda *args: lookups.append(args) or look_up(*args))

@@ -12,6 +12,7 @@ from tillbook.functions.scalars import with_scalars
 from tillbook.functions.time import month_start
 from tillbook.operators.cleaning import CLEAN_SALES_CTE, ratio_sql
 from tillbook.schema import SALES_COLUMNS
+from tillbook.session import checkpoint_dir
 
 MASTER_COLUMNS = ["department", "category", "unit_cost"]
 
@@ -30,15 +31,21 @@ def revision_periods(revisions: DataFrame) -> DataFrame:
     return following.select("stockcode", "valid_from", F.col("_next_valid_from").alias("valid_to"), *MASTER_COLUMNS)
 
 
-def costed_sales(sales: DataFrame, revisions: DataFrame) -> DataFrame:
+def costed_sales(sales: DataFrame, revisions: DataFrame, dated: DataFrame | None = None) -> DataFrame:
     """Every sales line with its product's department, category and unit cost at the time of sale, its cost and margin.
 
     A period is repeated for each month of sales that it touches, so a line meets only its product's
     revisions of its own month, and a popular product's lines are spread by month.  Lines without a
     date or a revision stay, with NULLs; a cost that the revision doesn't state isn't taken from
     an earlier one.
+
+    The months are those between the first and last ``invoicedate`` of ``dated``, which must cover those of ``sales``
+    (the default).  Give the lines that ``sales`` are cleaned from, so that they aren't cleaned for their dates alone.
     """
-    history = sales.agg(F.min(month_start("invoicedate")).alias("_first"), F.max(month_start("invoicedate")).alias("_last"))
+    checkpoint_dir(sales.sparkSession)
+    month = month_start("invoicedate")
+    # One row, read from the lines once.
+    history = (sales if dated is None else dated).agg(F.min(month).alias("_first"), F.max(month).alias("_last")).checkpoint(eager=True)
     start = F.greatest(month_start("valid_from"), F.col("_first"))
     end = F.least(month_start("valid_to"), F.col("_last"))
     months = F.when(start <= end, F.sequence(start.cast("date"), end.cast("date"), F.expr("interval 1 month")))
