@@ -70,11 +70,12 @@ def test_sales_are_computed_once(spark, capsys, job, rows):
     assert found.count() == rows
 
 
-def test_costing_reads_the_sales_once(spark, capsys):
+@pytest.mark.parametrize("report", [lambda costed: costed, margins.margin_by_category], ids=["lines", "margins"])
+def test_costing_reads_the_sales_once(spark, capsys, report):
     revisions = spark.createDataFrame([(1, "1", datetime(2022, 1, 1), "Home", "Mugs", Decimal(1))], REVISION_SCHEMA)
     sales = _lines(spark, SALES_SCHEMA)
     costed = margins.costed_sales(sales, revisions, dated=sales)
-    assert _plan(costed, capsys).count("ExistingRDD[invoice") == 1
+    assert _plan(report(costed), capsys).count("ExistingRDD[invoice") == 1
     assert costed.where("unit_cost = 1").count() == 8
 
 
