@@ -10,7 +10,6 @@ from tillbook.functions.scalars import with_scalars
 from tillbook.operators.cleaning import CLEAN_SALES_CTE, customer_sales
 from tillbook.plans.replace import PLACES, current_path, publish_table
 from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
-from tillbook.session import checkpoint_dir
 
 INACTIVE_DAYS = 730
 
@@ -28,9 +27,8 @@ def expired_customers(sales: DataFrame, days: int = INACTIVE_DAYS) -> DataFrame:
 
 def without_expired_ids(sales: DataFrame, days: int = INACTIVE_DAYS) -> DataFrame:
     """All sales lines, with a NULL ``customerid`` on every line of an expired customer."""
-    checkpoint_dir(sales.sparkSession)
-    # Found once: both the size check and the join use them.
-    expired = bounded_broadcast(expired_customers(sales, days).withColumn("_expired", F.lit(True)).checkpoint(eager=True))
+    # Not checkpointed: that would keep the very ids that have to go.
+    expired = bounded_broadcast(expired_customers(sales, days).withColumn("_expired", F.lit(True)))
     # Anonymous lines stay out of the join: they would all meet in one task.
     known = customer_sales(sales).join(expired, "customerid", "left")
     kept = known.withColumn("customerid", F.when(F.col("_expired").isNull(), F.col("customerid")))
