@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillbook.models.anomalies import invoice_anomaly_flags
 from tillbook.models.churn import churn_risk_scores
-from tillbook.operators import cleaning, margins, products, quality
+from tillbook.operators import cleaning, cohorts, ltv, margins, products, profiles, quality, rfm, settlement, trends
 from tillbook.plans import expiry
 from tillbook.plans.replace import publish_table
 from tillbook.plans.tables import workspace
-from tillbook.schema import LINE_FEED_SCHEMA, REVISION_SCHEMA, SALES_SCHEMA
+from tillbook.schema import LINE_FEED_SCHEMA, RAW_COLUMNS, REVISION_SCHEMA, SALES_SCHEMA
 
 
 def _lines(spark, schema):
@@ -88,3 +88,15 @@ def test_expired_customers_are_looked_up_once(spark, monkeypatch):
     path = expiry.expire_customers(spark, f"{root}/sales", f"{root}/known", days=100)
     assert len(lookups) == 1
     assert spark.read.parquet(path).where("customerid IS NULL").count() == 8
+
+
+def test_excluded_descriptions_are_found_without_title_case(spark, capsys):
+    kelvin = "Ban\u212a Charges"
+    names = ["POSTAGE", "postage", "Postage Stamp", kelvin, "Mug", "manual"]
+    lines = _lines(spark, LINE_FEED_SCHEMA).limit(1).drop("description")
+    lines = lines.crossJoin(spark.createDataFrame([(n,) for n in names], "description string"))
+    terms = [("description", t) for t in ("Postage", "Bank Charges", "mug", "manual", None)]
+    sales = cleaning.clean_sales(lines, spark.createDataFrame(terms, "exclusion_type string, exclusion_value string"))
+    assert sorted(r.description for r in sales.collect()) == ["Manual", "Mug", "Postage Stamp"]
+    plan = _plan(trends.revenue_rolling_avg(sales), capsys)
+    assert "lower(" in plan
