@@ -100,3 +100,9 @@ def test_excluded_descriptions_are_found_without_title_case(spark, capsys):
     assert sorted(r.description for r in sales.collect()) == ["Manual", "Mug", "Postage Stamp"]
     plan = _plan(trends.revenue_rolling_avg(sales), capsys)
     assert "lower(" in plan
+
+
+def test_customer_table_reads_the_lines_once_more_for_countries_only(spark, capsys):
+    table = profiles.customer_dimension(_lines(spark, SALES_SCHEMA))
+    assert _plan(table, capsys).count("ExistingRDD[invoice") == 1
+    assert table.where("total_orders = 1 AND total_revenue = 8").count() == 2

@@ -11,8 +11,10 @@ from tillbook.functions.text import title_case
 from tillbook.functions.time import month_start
 from tillbook.operators.cleaning import purchases, title_case_sql
 from tillbook.operators.cohorts import customer_cohorts
-from tillbook.operators.ltv import LTV_CTE, customer_ltv, customer_order_summary
+from tillbook.operators.ltv import LTV_CTE, customer_ltv, customer_order_summary, order_totals
 from tillbook.operators.rfm import rfm_ctes, rfm_metrics, rfm_scores, rfm_segments
+from tillbook.plans.tables import stored_once
+
 
 def _or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0).cast("decimal(38,3)"))
@@ -40,13 +42,14 @@ def customer_dimension(known: DataFrame) -> DataFrame:
 
     Customers who only returned goods have NULLs for all that comes from purchases.
     """
-    segments = rfm_segments(rfm_scores(rfm_metrics(known))).select("customerid", "segment")
+    orders = stored_once(order_totals(known), "order_totals")
+    segments = rfm_segments(rfm_scores(rfm_metrics(orders))).select("customerid", "segment")
     return (
         home_countries(known)
-        .join(customer_cohorts(known), "customerid", "left")
+        .join(customer_cohorts(orders), "customerid", "left")
         .join(segments, "customerid", "left")
-        .join(customer_order_summary(known), "customerid", "left")
-        .join(customer_ltv(known).select("customerid", "estimated_ltv"), "customerid", "left")
+        .join(customer_order_summary(orders), "customerid", "left")
+        .join(customer_ltv(orders).select("customerid", "estimated_ltv"), "customerid", "left")
         .select(
             "customerid",
             "country_name",
