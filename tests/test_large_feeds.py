@@ -106,3 +106,9 @@ def test_customer_table_reads_the_lines_once_more_for_countries_only(spark, caps
     table = profiles.customer_dimension(_lines(spark, SALES_SCHEMA))
     assert _plan(table, capsys).count("ExistingRDD[invoice") == 1
     assert table.where("total_orders = 1 AND total_revenue = 8").count() == 2
+
+
+def test_returns_are_settled_on_stored_lines(spark, capsys):
+    settled = settlement.settle_returns(_lines(spark, SALES_SCHEMA))
+    assert "ExistingRDD[invoice" not in _plan(settled, capsys)
+    assert settled.count() == 32

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.ordering import POSITION, RANGE, running, with_global_position
 from tillbook.operators.cleaning import CLEAN_SALES_CTE
+from tillbook.plans.tables import stored_once
 
 _PAIR = ["customerid", "stockcode"]
 _LINE = ["customerid", "stockcode", "invoice", "invoicedate", "quantity", "price", "is_return"]
@@ -26,7 +27,8 @@ def settle_returns(known: DataFrame) -> DataFrame:
     from the latest one first, and no unit twice.  Purchases at equal times are used by invoice,
     then price, then quantity, smallest first.  Lines without a date or stock code settle nothing.
     """
-    lines = known.select(*_LINE)
+    # Ordering reads the lines twice and the undated ones are added later: cleaning them each time would cost most.
+    lines = stored_once(known.select(*_LINE), "settlement_lines")
     dated = F.col("invoicedate").isNotNull() & F.col("stockcode").isNotNull()
     # The purchase to be used first comes last: it lies on top.
     order = [F.col(c).asc() for c in (*_PAIR, "invoicedate", "is_return")]
