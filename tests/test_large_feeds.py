@@ -112,3 +112,18 @@ def test_returns_are_settled_on_stored_lines(spark, capsys):
     settled = settlement.settle_returns(_lines(spark, SALES_SCHEMA))
     assert "ExistingRDD[invoice" not in _plan(settled, capsys)
     assert settled.count() == 32
+
+
+@pytest.mark.parametrize(
+    "summed, report",
+    [(trends.day_totals, trends.revenue_by_year), (trends.day_totals, trends.revenue_by_calendar_month), (trends.day_totals, trends.revenue_mom_growth)]
+    + [(ltv.order_totals, r) for r in (rfm.rfm_metrics, cohorts.cohort_retention, ltv.customer_ltv)],
+)
+def test_reports_on_summed_lines_equal_those_on_lines(spark, summed, report):
+    sales = _lines(spark, SALES_SCHEMA)
+    undated = sales.limit(3).withColumn("invoicedate", F.lit(None).cast("timestamp_ntz"))
+    returned = sales.limit(2).withColumn("is_return", F.lit(1))
+    lines = sales.union(undated).union(returned)
+    expected, found = report(lines), report(summed(lines))
+    assert found.schema == expected.schema
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))

@@ -17,6 +17,12 @@ from tillbook.operators.cleaning import CLEAN_SALES_CTE, clean_new_lines, cleani
 from tillbook.schema import RAW_COLUMNS
 
 
+def day_totals(sales: DataFrame) -> DataFrame:
+    """Revenue per invoice day, with the columns that the reports by month and year read from sales lines."""
+    day = day_of("invoicedate").cast("timestamp_ntz").alias("invoicedate")
+    return sales.groupBy(day).agg(sum_exact("totalamount").alias("totalamount"))
+
+
 def revenue_by_year(sales: DataFrame) -> DataFrame:
     """Exact net revenue per invoice year; newest first, the undated (NULL) year first."""
     return (

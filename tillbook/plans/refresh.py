@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from tillbook.operators import cohorts, ltv, rankings, returns, rfm, trends
 from tillbook.plans.replace import publish_table
 from tillbook.plans.storage import publish_clean_tables
+from tillbook.plans.tables import stored_once
 from tillbook.schema import SALES_SCHEMA
 
 # The sixteen reports of the refresh: name -> (source table, report function).
 REPORTS = {
-    "revenue_by_year": ("sales", trends.revenue_by_year),
-    "revenue_by_calendar_month": ("sales", trends.revenue_by_calendar_month),
-    "monthly_revenue": ("sales", trends.monthly_revenue),
-    "revenue_mom_growth": ("sales", trends.revenue_mom_growth),
-    "revenue_rolling_avg": ("sales", trends.revenue_rolling_avg),
+    "revenue_by_year": ("days", trends.revenue_by_year),
+    "revenue_by_calendar_month": ("days", trends.revenue_by_calendar_month),
+    "monthly_revenue": ("days", trends.monthly_revenue),
+    "revenue_mom_growth": ("days", trends.revenue_mom_growth),
+    "revenue_rolling_avg": ("days", trends.revenue_rolling_avg),
     "top_customers": ("known", rankings.top_customers),
     "top_products_by_revenue": ("sales", rankings.top_products_by_revenue),
     "top_products_by_quantity": ("sales", rankings.top_products_by_quantity),
@@ -34,11 +35,11 @@ REPORTS = {
     "return_rate_by_country": ("known", returns.return_rate_by_country),
     "return_rate_by_product_country": ("known", returns.return_rate_by_product_country),
     "rfm_segment_summary": (
-        "known",
+        "orders",
         lambda k: rfm.rfm_segment_summary(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(k)))),
     ),
-    "cohort_retention": ("known", cohorts.cohort_retention),
-    "customer_ltv": ("known", ltv.customer_ltv),
+    "cohort_retention": ("orders", cohorts.cohort_retention),
+    "customer_ltv": ("orders", ltv.customer_ltv),
 }
 
 
@@ -52,6 +53,9 @@ def refresh_reports(raw: DataFrame, terms: DataFrame, target: str) -> DataFrame:
         "sales": spark.read.schema(SALES_SCHEMA).parquet(sales_path),
         "known": spark.read.schema(SALES_SCHEMA).parquet(known_path),
     }
+    # Summed once for the reports that need no single lines.
+    tables["days"] = stored_once(trends.day_totals(tables["sales"]), "day_totals")
+    tables["orders"] = stored_once(ltv.order_totals(tables["known"]), "order_totals")
     summaries = []
     for name, (source, report) in REPORTS.items():
         path = publish_table(report(tables[source]), f"{root}/reports/{name}")
