@@ -127,3 +127,9 @@ def test_reports_on_summed_lines_equal_those_on_lines(spark, summed, report):
     expected, found = report(lines), report(summed(lines))
     assert found.schema == expected.schema
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_a_task_compares_a_bounded_number_of_lines(spark):
+    same = [F.lit(1).alias(c) for c in RAW_COLUMNS[1:]]
+    lines = spark.range(2_600_000).select(F.col("id").alias("invoice"), *same)
+    assert cleaning.gather_equal_lines(lines).rdd.getNumPartitions() == 11
